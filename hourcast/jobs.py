@@ -8,13 +8,20 @@ the session's shared checkpoint root and return what they published.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hourcast.operators import quality, reports
+from hourcast.operators import payloads as P
+from hourcast.operators import quality, reports, upsert
 from hourcast.operators.dedup import latest_raw_records as _latest_raw_records
-from hourcast.plans import models
+from hourcast.plans import models, pipeline
 from hourcast.plans.warehouse import Warehouse, build_warehouse
+from hourcast.session import clustered_by_date, new_workspace
 from hourcast.sources import locations, tables
+from hourcast.sources.catalog import Catalog
+from hourcast.sources.raw_table import RawTable
 
 
 def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -161,3 +168,91 @@ def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.preview_observations(_warehouse(spark, tables_dir).fact)
+
+
+# Landed responses and loading
+
+
+def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v = P.validate_payloads(tables.forecast_payloads(spark, tables_dir), tables.tracked_locations(spark, tables_dir))
+    return v.select("payload_id", "run_id", "location_id", "problem", "run_accepted")
+
+
+def quarantine_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v = P.validate_payloads(tables.forecast_payloads(spark, tables_dir), tables.tracked_locations(spark, tables_dir))
+    return P.quarantine_runs(v)
+
+
+def flatten_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.flatten_payloads(tables.forecast_payloads(spark, tables_dir), tables.tracked_locations(spark, tables_dir))
+
+
+def records_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v = P.validate_payloads(tables.forecast_payloads(spark, tables_dir), tables.tracked_locations(spark, tables_dir))
+    return P.records_loaded(v)
+
+
+def run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.run_health(tables.forecast_payloads(spark, tables_dir))
+
+
+def compact_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the append-only raw table and store it as the keyed raw table."""
+    table = RawTable.at(spark, os.path.join(new_workspace(spark, "compact"), "raw", "weather_observations"))
+    compacted = upsert.compact_raw(tables.raw_weather(spark, tables_dir))
+    clustered_by_date(compacted.withColumn("observation_date", F.col("observation_time").cast("date"))).write.partitionBy(
+        "observation_date"
+    ).parquet(table.path)
+    return table.rows()
+
+
+def ingest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed response into a new, empty raw table and return it."""
+    root = new_workspace(spark, "ingest")
+    catalog = Catalog(spark, root).create_namespaces()
+    pipeline.load_forecasts(
+        spark,
+        tables.forecast_payloads(spark, tables_dir),
+        tables.tracked_locations(spark, tables_dir),
+        catalog.raw_table(),
+        os.path.join(root, "quarantine", "payloads"),
+    )
+    return catalog.raw_table().rows()
+
+
+def merge_payloads_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the accepted runs into the keyed form of the stored raw table."""
+    root = new_workspace(spark, "merge")
+    catalog = Catalog(spark, root).create_namespaces()
+    table = catalog.raw_table()
+    compacted = upsert.compact_raw(tables.raw_weather(spark, tables_dir)).withColumn(
+        "observation_date", F.col("observation_time").cast("date")
+    )
+    clustered_by_date(compacted).write.mode("overwrite").partitionBy("observation_date").parquet(table.path)
+    pipeline.load_forecasts(
+        spark,
+        tables.forecast_payloads(spark, tables_dir),
+        tables.tracked_locations(spark, tables_dir),
+        table,
+        os.path.join(root, "quarantine", "payloads"),
+    )
+    return table.rows()
+
+
+def rebuild_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    catalog = Catalog(spark, new_workspace(spark, "marts")).create_namespaces()
+    return pipeline.rebuild_marts(catalog, tables.raw_weather(spark, tables_dir))
+
+
+def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run load, rebuild and checks; return the check report even when checks fail."""
+    try:
+        result = pipeline.weather_etl_run(
+            spark,
+            tables.forecast_payloads(spark, tables_dir),
+            tables.tracked_locations(spark, tables_dir),
+            new_workspace(spark, "etl"),
+        )
+        return result.report
+    except pipeline.DataQualityError as failed:
+        return failed.report

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.session import bounded_broadcast
+from hourcast.session import bounded_broadcast, checkpointed
 
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
@@ -40,8 +40,8 @@ def rank_rows(
         .sortWithinPartitions(*keys)
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_row"), _PARTITION_SHIFT))
-        .checkpoint()
     )
+    numbered = checkpointed(numbered)
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         numbered.groupBy("_part", *by)

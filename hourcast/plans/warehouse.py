@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hourcast.plans import models
+from hourcast.session import checkpointed
 
 
 @dataclass
@@ -31,10 +32,10 @@ def build_warehouse(raw: DataFrame, materialize: bool = True) -> Warehouse:
     staging = models.stg_weather_observations(raw)
     metrics = models.int_weather_hourly_metrics(staging)
     if materialize:
-        metrics = metrics.checkpoint()
+        metrics = checkpointed(metrics)
     cities = models.dim_cities(metrics)
     if materialize:
-        cities = cities.checkpoint()
+        cities = checkpointed(cities)
     fact = models.fact_weather_observations(metrics, cities)
     daily = models.mart_daily_weather_summary(fact)
     return Warehouse(staging, metrics, cities, fact, daily)

@@ -8,6 +8,7 @@ never invents a machine-local folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a single-machine ``local`` session without the setting gets a
+    private temporary folder; a cluster session without it is an error,
+    since a machine-local folder is invisible to the other executors.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="hourcast-checkpoints-")
+        if not root:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root
 
 
@@ -47,3 +56,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def clustered_by_date(df: DataFrame, date_col: str = "observation_date", then: str = "city_name") -> DataFrame:
+    """Range-partition on (date, city) before a write partitioned by date.
+
+    Each task then holds a contiguous slice of days, so a day is written by
+    one task or, when it is large, split by city across a few, instead of
+    every task writing a small file into every day.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, date_col, then)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed
+    it, unlike a cache or a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
