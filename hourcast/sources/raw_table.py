@@ -71,7 +71,8 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath()) for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder the caller created earlier in the same run."""
     fs, jpath = _hadoop_fs(spark, path)
     fs.delete(jpath, True)
 
@@ -150,11 +151,11 @@ class RawTable:
         batch = self.spark.read.parquet(batch_path)
         applied = batch.count()
         if applied == 0:
-            _delete_own(self.spark, staged)
+            delete_own_folder(self.spark, staged)
             return 0
         violations = constraint_violations(batch).first().asDict()
         if any(violations.values()):
-            _delete_own(self.spark, staged)
+            delete_own_folder(self.spark, staged)
             raise ConstraintViolation(
                 f"batch breaks the raw table constraints: { {k: v for k, v in violations.items() if v} }"
             )
@@ -170,5 +171,5 @@ class RawTable:
         _touch(self.spark, os.path.join(staged, READY))
         self._publish(merged_path)
         _touch(self.spark, os.path.join(staged, PUBLISHED))
-        _delete_own(self.spark, staged)
+        delete_own_folder(self.spark, staged)
         return applied

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourcast import schemas
 from hourcast.plans import models
 from hourcast.session import bounded_broadcast, clustered_by_date
+from hourcast.sources.raw_table import delete_own_folder
 
 DATE = "observation_date"
 
@@ -57,6 +58,7 @@ class IncrementalMarts:
     def _staged(self, rows: DataFrame, label: str) -> DataFrame:
         path = os.path.join(self.root, "_staging", f"{label}-{uuid.uuid4().hex[:10]}")
         rows.write.parquet(path)
+        self._made.append(path)
         return self.spark.read.parquet(path)
 
     def _previous_key_rows(self, epoch_id: int) -> DataFrame | None:
@@ -71,6 +73,14 @@ class IncrementalMarts:
         return earlier.filter(F.col("version") == latest).select("city_key", F.col("rows").alias("old_rows"))
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        self._made: list[str] = []
+        try:
+            self._apply(batch, epoch_id)
+        finally:
+            for path in self._made:
+                delete_own_folder(self.spark, path)
+
+    def _apply(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.filter(F.col("city_name").isNotNull() & F.col("observation_time").isNotNull()).withColumn(
             DATE, F.col("observation_time").cast("date")
         )

@@ -34,7 +34,7 @@ from hourcast import schemas
 from hourcast.operators import payloads as P
 from hourcast.operators.upsert import assign_new_ids, collapse_upserts
 from hourcast.session import bounded_broadcast, clustered_by_date
-from hourcast.sources.raw_table import PARTITION, RawTable
+from hourcast.sources.raw_table import PARTITION, RawTable, delete_own_folder
 
 KEY = ["city_name", "observation_time"]
 
@@ -57,6 +57,14 @@ class IncrementalLoader:
             return None
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        self._made: list[str] = []
+        try:
+            self._apply(batch, epoch_id)
+        finally:
+            for path in self._made:
+                delete_own_folder(self.spark, path)
+
+    def _apply(self, batch: DataFrame, epoch_id: int) -> None:
         runs = [r[0] for r in batch.select("run_id").distinct().collect()]
         if not runs:
             return
@@ -68,6 +76,7 @@ class IncrementalLoader:
         bodies = touched.dropDuplicates(["payload_id"])
         records = self._records(bodies, verdicts)
         staged = os.path.join(self.root, "_staging", f"epoch-{epoch_id}-{uuid.uuid4().hex[:8]}")
+        self._made.append(staged)
         records.write.parquet(os.path.join(staged, "records"))
         records = self.spark.read.parquet(os.path.join(staged, "records"))
         dates = [r[0] for r in records.select(PARTITION).distinct().collect()]
@@ -122,6 +131,7 @@ class IncrementalLoader:
             PARTITION, F.col("observation_time").cast("date")
         )
         staged = os.path.join(self.root, "_staging", f"raw-{uuid.uuid4().hex[:8]}")
+        self._made.append(staged)
         clustered_by_date(rebuilt).write.partitionBy(PARTITION).parquet(staged)
         self._replace_dates(self.spark.read.parquet(staged), self.raw.path, dates)
 
