@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what the raw-table views and reports return.
+"""DuckDB SQL stating what the raw-table views and reports return.
 
 Used by the tests. Each constant is a complete query over the stored tables
 registered as views under their own names.
@@ -6,7 +6,7 @@ registered as views under their own names.
 
 from __future__ import annotations
 
-from hourcast.plans.reference_sql import with_models
+from hourcast.plans.duckdb_sql import with_models
 
 LOCATIONS_TO_FETCH_SQL = """
 SELECT location_id, city_name AS name, country, latitude, longitude FROM tracked_locations WHERE is_active

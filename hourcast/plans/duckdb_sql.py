@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what the models return, used by the tests.
+"""DuckDB SQL stating what the models return, used by the tests.
 
 Each constant is a complete query over the stored tables registered as views
 under their own names (``raw_weather``, ``tracked_locations``,

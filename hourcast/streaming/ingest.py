@@ -72,9 +72,9 @@ class IncrementalLoader:
         stored = self.spark.read.parquet(self.landed)
         landed = stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FORECAST_PAYLOADS.fields])
         touched = landed.filter(F.col("run_id").isin(runs))
-        verdicts = P.run_acceptance(P.payload_problems(touched, self.tracked)).select("run_id", "run_accepted")
+        acceptance = P.run_acceptance(P.payload_problems(touched, self.tracked)).select("run_id", "run_accepted")
         bodies = touched.dropDuplicates(["payload_id"])
-        records = self._records(bodies, verdicts)
+        records = self._records(bodies, acceptance)
         staged = os.path.join(self.root, "_staging", f"epoch-{epoch_id}-{uuid.uuid4().hex[:8]}")
         self._made.append(staged)
         records.write.parquet(os.path.join(staged, "records"))
@@ -95,10 +95,10 @@ class IncrementalLoader:
         self._replace_dates(self.spark.read.parquet(accepted_path), self.accepted, dates)
         self._rebuild_raw(dates)
 
-    def _records(self, bodies: DataFrame, verdicts: DataFrame) -> DataFrame:
-        """Typed records of every loadable response of the touched runs, with the run's verdict."""
+    def _records(self, bodies: DataFrame, acceptance: DataFrame) -> DataFrame:
+        """Typed records of every loadable response of the touched runs, with whether its run is accepted."""
         typed = P.typed_records(P.flat_records(P.checked_payloads(bodies, self.tracked)), keep=["run_id"])
-        return typed.join(bounded_broadcast(verdicts), "run_id").withColumn(
+        return typed.join(bounded_broadcast(acceptance), "run_id").withColumn(
             PARTITION, F.col("observation_time").cast("date")
         )
 

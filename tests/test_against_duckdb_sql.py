@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from hourcast import jobs
-from hourcast.operators import reference_sql as R
-from hourcast.plans import reference_sql as M
+from hourcast.operators import duckdb_sql as R
+from hourcast.plans import duckdb_sql as M
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, tables_dir
 
 CASES = {
@@ -46,7 +46,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     job, sql = CASES[name]
     d = tables_dir(folder)
     actual = rows_of_spark(job(spark, d))
