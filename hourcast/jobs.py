@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import payloads as P
-from hourcast.operators import quality, reports, upsert
+from hourcast.operators import outlook, quality, reports, upsert
 from hourcast.operators.dedup import latest_raw_records as _latest_raw_records
 from hourcast.plans import models, pipeline
 from hourcast.plans.warehouse import Warehouse, build_warehouse
@@ -28,6 +28,11 @@ def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     return build_warehouse(tables.raw_weather(spark, tables_dir))
 
 
+def _published(spark: SparkSession, model: DataFrame, name: str) -> DataFrame:
+    """Replace a mart's stored table with ``model`` and read it back."""
+    return Catalog(spark, new_workspace(spark, name)).create_namespaces().publish_table(model, name)
+
+
 def _model_frames(w: Warehouse) -> dict[str, DataFrame]:
     return {
         "stg_weather_observations": w.staging,
@@ -75,7 +80,7 @@ def int_weather_hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def dim_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.dim_cities(int_weather_hourly_metrics(spark, tables_dir))
+    return _published(spark, models.dim_cities(int_weather_hourly_metrics(spark, tables_dir)), "dim_cities")
 
 
 def approx_days_tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,15 +88,15 @@ def approx_days_tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_weather_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _warehouse(spark, tables_dir).fact
+    return _published(spark, _warehouse(spark, tables_dir).fact, "fact_weather_observations")
 
 
 def mart_daily_weather_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _warehouse(spark, tables_dir).daily
+    return _published(spark, _warehouse(spark, tables_dir).daily, "mart_daily_weather_summary")
 
 
 def dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dimension_conflicts(dim_cities(spark, tables_dir))
+    return reports.dimension_conflicts(_warehouse(spark, tables_dir).cities)
 
 
 # Quality checks
@@ -179,7 +184,10 @@ def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = P.validate_payloads(tables.forecast_payloads(spark, tables_dir), tables.tracked_locations(spark, tables_dir))
+    """Store the responses of rejected runs apart and list those runs."""
+    payloads = tables.forecast_payloads(spark, tables_dir)
+    v = P.validate_payloads(payloads, tables.tracked_locations(spark, tables_dir))
+    pipeline.quarantine(payloads, v, os.path.join(new_workspace(spark, "quarantine"), "payloads"))
     return P.quarantine_runs(v)
 
 
@@ -256,3 +264,27 @@ def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         return result.report
     except pipeline.DataQualityError as failed:
         return failed.report
+
+
+# Reports for operators and analysts
+
+
+def run_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tracked = tables.tracked_locations(spark, tables_dir)
+    return outlook.run_freshness(tracked, P.validate_payloads(tables.forecast_payloads(spark, tables_dir), tracked))
+
+
+def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.backfill_plan(tables.tracked_locations(spark, tables_dir), tables.raw_weather(spark, tables_dir))
+
+
+def forecast_lead_time_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.forecast_lead_time_error(tables.raw_weather(spark, tables_dir))
+
+
+def severe_weather_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.severe_weather_episodes(int_weather_hourly_metrics(spark, tables_dir))
+
+
+def monthly_climate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.monthly_climate_summary(_warehouse(spark, tables_dir).daily)

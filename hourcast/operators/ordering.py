@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.session import bounded_broadcast, checkpointed
+from hourcast.session import checkpointed
 
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
@@ -49,7 +49,7 @@ def rank_rows(
         .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
-    joined = numbered.join(bounded_broadcast(offsets), ["_part", *by])
+    joined = numbered.join(offsets, ["_part", *by])
     return joined.withColumn(
         name, (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     ).drop("_row", "_part", "_first", "_before")

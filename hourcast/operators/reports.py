@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from hourcast import schemas
 from hourcast.operators.ordering import rank_rows
-from hourcast.session import bounded_broadcast
 
 D382 = T.DecimalType(38, 2)
 
@@ -21,6 +20,9 @@ D382 = T.DecimalType(38, 2)
 LATEST_FACT_ROWS = 1000
 PREVIEW_FACT_ROWS = 100
 
+# Parts into which rows are cut to meet the filters that select every city.
+SELECT_ALL_SLOTS = 64
+
 
 def _one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     """A one-row frame of scalar subqueries; each subquery runs once."""
@@ -64,15 +66,15 @@ def select_cities(rows: DataFrame, filters: DataFrame) -> DataFrame:
     """Rows of the cities each saved filter selects, tagged with ``filter_id``.
 
     Listed names are an equi-join on ``city_name``. Filters with no stored
-    list select everything: their ids are gathered by a scalar subquery into
-    one array, bounded by the filter table, and each row is emitted once per
-    such filter.
+    list select everything: each row meets them all. Both sides carry a slot
+    number, every such filter once per slot, so that the join spreads over
+    tasks whatever the size of either side.
     """
-    explicit = rows.join(bounded_broadcast(_explicit_selections(filters)), "city_name")
-    select_all = (
-        filters.filter(F.col("city_names").isNull()).select(F.collect_list("filter_id")).scalar()
-    )
-    everything = rows.withColumn("filter_id", F.explode(select_all))
+    explicit = rows.join(_explicit_selections(filters), "city_name")
+    slots = F.explode(F.sequence(F.lit(0), F.lit(SELECT_ALL_SLOTS - 1))).alias("_slot")
+    select_all = filters.filter(F.col("city_names").isNull()).select("filter_id", slots)
+    slot = F.pmod(F.hash(*rows.columns), F.lit(SELECT_ALL_SLOTS))
+    everything = rows.withColumn("_slot", slot).join(select_all, "_slot").drop("_slot")
     return explicit.unionByName(everything)
 
 

@@ -3,9 +3,8 @@
 Applying upserts in arrival order keeps, per key, the identity of the first
 arrival (id, country, coordinates, zone, audit JSON) and the measures and
 ``ingested_at`` of the last, nulls included. That is ``min_by`` and
-``max_by`` over an arrival-order struct, so a merge is a single hash
-shuffle on the key with map-side partial aggregation, whatever the batch
-boundaries were.
+``max_by`` over an arrival-order struct, so a merge is one shuffle
+on the key, whatever the batch boundaries were.
 """
 
 from __future__ import annotations

@@ -27,7 +27,6 @@ from hourcast.functions import (
     wind_category,
 )
 from hourcast.operators.dedup import latest_raw_records
-from hourcast.session import bounded_broadcast
 
 D382 = T.DecimalType(38, 2)
 
@@ -109,7 +108,7 @@ def dim_cities(metrics: DataFrame) -> DataFrame:
     )
 
 
-def approx_days_tracked(metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_days_tracked(metrics: DataFrame) -> DataFrame:
     """Like the dimension, with a HyperLogLog estimate of the days covered.
 
     One hash aggregate instead of the two-level plan of an exact distinct
@@ -119,7 +118,7 @@ def approx_days_tracked(metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
         with_city_key(metrics)
         .groupBy(*DIM_GROUP)
         .agg(
-            F.approx_count_distinct("observation_date", rsd).cast("bigint").alias("days_tracked_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_date("observation_date"))).cast("bigint").alias("days_tracked_estimate"),
             F.min("observation_time").alias("first_observation_at"),
             F.max("observation_time").alias("latest_observation_at"),
         )
@@ -132,9 +131,8 @@ def fact_weather_observations(metrics: DataFrame, cities: DataFrame) -> DataFram
     Matching lower-cased names is matching city keys, which are the MD5 of
     the lower-cased name, so the join runs on the fixed-width key. A city
     with k dimension rows yields each hour k times, as the left join does.
-    The dimension side is broadcast only when a count proves it small.
     """
-    dim_keys = bounded_broadcast(cities.select(F.col("city_key").alias("_dim_key")))
+    dim_keys = cities.select(F.col("city_key").alias("_dim_key"))
     m = with_city_key(metrics)
     joined = m.join(dim_keys, m["city_key"] == dim_keys["_dim_key"], "left")
     cols = {

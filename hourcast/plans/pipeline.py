@@ -13,7 +13,7 @@ from hourcast import schemas
 from hourcast.operators import payloads as P
 from hourcast.operators import quality
 from hourcast.plans import models
-from hourcast.session import bounded_broadcast, checkpointed
+from hourcast.session import checkpointed
 from hourcast.sources.catalog import Catalog
 from hourcast.sources.raw_table import RawTable
 
@@ -35,24 +35,25 @@ class LoadResult:
 
 
 def accepted_records(payloads: DataFrame, tracked: DataFrame, validated: DataFrame) -> DataFrame:
-    """Typed records of the runs validation accepts, one copy per payload.
+    """Typed records of the runs validation accepts.
 
-    Accepted runs are few rows and join size-checked; landed copies are
-    dropped before flattening so each record is applied once.
+    Payloads landed twice give each record twice. They arrive at the same
+    moment, so an upsert ends the same and no body has to be shuffled.
     """
     accepted_runs = validated.filter(F.col("run_accepted")).select("run_id").distinct()
-    bodies = payloads.join(bounded_broadcast(accepted_runs), "run_id", "left_semi").dropDuplicates(["payload_id"])
+    bodies = payloads.join(accepted_runs, "run_id", "left_semi")
     return P.typed_records(P.flat_records(P.checked_payloads(bodies, tracked)))
 
 
 def quarantine(payloads: DataFrame, validated: DataFrame, path: str) -> DataFrame:
-    """Keep every landed response of a rejected run apart from the raw table."""
+    """Keep every response of a rejected run apart from the raw table, each once however often it runs."""
     rejected = validated.filter(~F.col("run_accepted")).select("run_id").distinct()
-    kept = payloads.join(bounded_broadcast(rejected), "run_id", "left_semi").join(
+    kept = payloads.join(rejected, "run_id", "left_semi").join(
         validated.select("payload_id", "problem"), "payload_id", "left"
     )
-    kept.write.mode("append").parquet(path)
-    return kept.sparkSession.read.parquet(path)
+    kept = kept.dropDuplicates(["payload_id"])
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    return kept.sparkSession.read.schema(kept.schema).parquet(path)
 
 
 def load_forecasts(
@@ -65,9 +66,11 @@ def load_forecasts(
     """
     validated = P.validate_payloads(payloads, tracked)
     quarantine(payloads, validated, quarantine_path)
-    applied = raw.upsert(accepted_records(payloads, tracked, validated))
+    raw.upsert(accepted_records(payloads, tracked, validated))
+    loaded = P.records_loaded(validated)
+    applied = loaded.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
     log.info("upserted %d records", applied)
-    return LoadResult(validated, P.records_loaded(validated), applied)
+    return LoadResult(validated, loaded, applied)
 
 
 def rebuild_marts(catalog: Catalog, raw: DataFrame) -> DataFrame:
@@ -106,15 +109,6 @@ def published_models(catalog: Catalog) -> dict[str, DataFrame]:
     }
 
 
-class DataQualityError(RuntimeError):
-    """Some data check failed; the marts stay published. ``report`` holds all checks."""
-
-    def __init__(self, report: DataFrame, failed: list[str]):
-        super().__init__(f"{len(failed)} data checks failed: {', '.join(failed)}")
-        self.report = report
-        self.failed = failed
-
-
 @dataclass
 class RunResult:
     records_applied: int
@@ -123,6 +117,16 @@ class RunResult:
     report: DataFrame
 
 
+class DataQualityError(RuntimeError):
+    """Some data check failed; the marts stay published. ``result`` tells what the run did."""
+
+    def __init__(self, result: RunResult, failed: list[str]):
+        super().__init__(f"{len(failed)} data checks failed after {result.records_applied} records: {', '.join(failed)}")
+        self.result = result
+        self.report = result.report
+        self.failed = failed
+
+
 def weather_etl_run(
     spark: SparkSession, payloads: DataFrame, tracked: DataFrame, warehouse_root: str, fail_on_check: bool = True
 ) -> RunResult:
@@ -141,5 +145,5 @@ def weather_etl_run(
     result = RunResult(loaded.records_applied, loaded.records_per_run, outputs, report)
     failed = [f"{r.model}.{r.check_name}.{r.column_name}" for r in report.filter(~F.col("passed")).collect()]
     if failed and fail_on_check:
-        raise DataQualityError(report, failed)
+        raise DataQualityError(result, failed)
     return result

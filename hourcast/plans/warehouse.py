@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hourcast.plans import models
-from hourcast.session import checkpointed
 
 
 @dataclass
@@ -21,21 +20,14 @@ class Warehouse:
     daily: DataFrame
 
 
-def build_warehouse(raw: DataFrame, materialize: bool = True) -> Warehouse:
-    """Chain the models over ``raw``.
+def build_warehouse(raw: DataFrame) -> Warehouse:
+    """Chain the models over ``raw`` without storing any of them.
 
-    With ``materialize`` the hourly metrics and the dimension are
-    checkpointed to the session's shared checkpoint folder: the deduplicating
-    shuffle then runs once for both the dimension and the fact, and the
-    dimension's row count, which decides whether it is broadcast, is cheap.
+    A query over one of the frames then reads only the columns it needs.
     """
     staging = models.stg_weather_observations(raw)
     metrics = models.int_weather_hourly_metrics(staging)
-    if materialize:
-        metrics = checkpointed(metrics)
     cities = models.dim_cities(metrics)
-    if materialize:
-        cities = checkpointed(cities)
     fact = models.fact_weather_observations(metrics, cities)
     daily = models.mart_daily_weather_summary(fact)
     return Warehouse(staging, metrics, cities, fact, daily)

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts.
+"""Session-level helpers: the shared work folder and table layout.
 
 Jobs that write tables or cut lineage need a folder every executor can
 reach. It is taken from the session's ``spark.checkpoint.dir``; the library
@@ -12,11 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a joined side may have to be broadcast. A dimension of
-# this many narrow rows is a few tens of megabytes on every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,18 +41,6 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "hourcast", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a row count proves it is small.
-
-    Above the bound the side is left to a shuffled join, where adaptive
-    execution can still split skewed partitions. Callers pass a stored or
-    checkpointed table, so the count reads metadata or a small file.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def clustered_by_date(df: DataFrame, date_col: str = "observation_date", then: str = "city_name") -> DataFrame:
     """Range-partition on (date, city) before a write partitioned by date.
 

@@ -10,6 +10,8 @@ letting Spark re-run the requests when a plan is re-evaluated.
 from __future__ import annotations
 
 import datetime
+import http.client
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -64,7 +66,7 @@ def fetch_one(
 ) -> tuple[int, int | None, str | None, str | None]:
     """Request until a 200 arrives or attempts run out, waiting 2 s, then 4 s, ...
 
-    Any failure is retried, client errors included. Returns (attempts,
+    Any failure is retried, client errors and unreadable answers included. Returns (attempts,
     status, body, error); the status is None when no response came back.
     """
     status, body, error = None, None, None
@@ -72,9 +74,11 @@ def fetch_one(
         try:
             status, body = transport(params, timeout)
             error = None if status == 200 else f"http status {status}"
-        except OSError as exc:
+            if status == 200:
+                json.loads(body)
+        except (OSError, http.client.HTTPException, ValueError) as exc:
             status, body, error = None, None, repr(exc)
-        if status == 200:
+        if error is None:
             return attempt, status, body, None
         if attempt < max_attempts:
             sleep(2**attempt)
@@ -136,4 +140,5 @@ def land_forecasts(fetched: DataFrame, run_id: int, landing_path: str) -> DataFr
         "body",
     )
     landed.write.mode("append").parquet(landing_path)
-    return fetched.sparkSession.read.schema(schemas.FORECAST_PAYLOADS).parquet(landing_path)
+    stored = fetched.sparkSession.read.schema(schemas.FORECAST_PAYLOADS).parquet(landing_path)
+    return stored.filter(F.col("run_id") == run_id)

@@ -136,6 +136,23 @@ class RawTable:
             .parquet(self.path)
         )
 
+    def highest_id(self) -> int:
+        """The largest id ever given out, from a small file beside the table; scans the table only without it."""
+        if _exists(self.spark, self._highest_id_path):
+            noted = self.spark.read.schema("id bigint").json(self._highest_id_path).agg(F.max("id")).first()[0]
+            if noted is not None:
+                return noted
+        return self.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+    def note_highest_id(self, rows: DataFrame, before: int) -> None:
+        """Note the ids of ``rows`` before they are published; a crash then only skips ids."""
+        highest = rows.agg(F.greatest(F.coalesce(F.max("id"), F.lit(0)), F.lit(before)).alias("id"))
+        highest.write.mode("overwrite").json(self._highest_id_path)
+
+    @property
+    def _highest_id_path(self) -> str:
+        return f"{self.path.rstrip('/')}_highest_id"
+
     def upsert(self, records: DataFrame) -> int:
         """Apply typed records (raw columns plus ``_arrival``) in arrival order.
 
@@ -164,10 +181,11 @@ class RawTable:
         stored = target.select(*schemas.RAW_COLUMNS).withColumn("_arrival", stored_arrival())
         incoming = batch.select(*schemas.RAW_COLUMNS, "_arrival")
         merged = collapse_upserts(stored.unionByName(incoming)).drop("_applied")
-        max_id = self.read().select(F.max("id")).scalar()
-        merged = assign_new_ids(merged, max_id).withColumn(PARTITION, F.col("observation_time").cast("date"))
+        highest = self.highest_id()
+        merged = assign_new_ids(merged, F.lit(highest)).withColumn(PARTITION, F.col("observation_time").cast("date"))
         merged_path = os.path.join(staged, "merged")
         clustered_by_date(merged).write.partitionBy(PARTITION).parquet(merged_path)
+        self.note_highest_id(self.spark.read.parquet(merged_path), highest)
         _touch(self.spark, os.path.join(staged, READY))
         self._publish(merged_path)
         _touch(self.spark, os.path.join(staged, PUBLISHED))

@@ -30,8 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourcast import schemas
 from hourcast.plans import models
-from hourcast.session import bounded_broadcast, clustered_by_date
-from hourcast.sources.raw_table import delete_own_folder
+from hourcast.session import clustered_by_date
+from hourcast.sources.raw_table import _exists, delete_own_folder
 
 DATE = "observation_date"
 
@@ -62,10 +62,9 @@ class IncrementalMarts:
         return self.spark.read.parquet(path)
 
     def _previous_key_rows(self, epoch_id: int) -> DataFrame | None:
-        try:
-            versions = self.spark.read.parquet(self.key_rows)
-        except Exception:
+        if not _exists(self.spark, self.key_rows):
             return None
+        versions = self.spark.read.parquet(self.key_rows)
         earlier = versions.filter(F.col("version") < epoch_id)
         latest = earlier.agg(F.max("version")).first()[0]
         if latest is None:
@@ -122,7 +121,7 @@ class IncrementalMarts:
                 .select("city_key")
             )
         key_rows.write.mode("overwrite").parquet(os.path.join(self.key_rows, f"version={epoch_id}"))
-        moved = all_days.join(bounded_broadcast(changed), "city_key", "left_semi").select(DATE).distinct()
+        moved = all_days.join(changed, "city_key", "left_semi").select(DATE).distinct()
         rebuild = sorted(set(dates) | {r[0] for r in moved.collect()})
 
         hourly = self.spark.read.parquet(self.metrics).filter(F.col(DATE).isin(rebuild)).select(*schemas.METRICS_COLUMNS)

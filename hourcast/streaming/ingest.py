@@ -29,12 +29,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hourcast import schemas
 from hourcast.operators import payloads as P
 from hourcast.operators.upsert import assign_new_ids, collapse_upserts
-from hourcast.session import bounded_broadcast, clustered_by_date
-from hourcast.sources.raw_table import PARTITION, RawTable, delete_own_folder
+from hourcast.session import clustered_by_date
+from hourcast.sources.raw_table import PARTITION, RawTable, _exists, delete_own_folder
 
 KEY = ["city_name", "observation_time"]
 
@@ -50,12 +51,6 @@ class IncrementalLoader:
         self.accepted = os.path.join(root, "accepted_records")
         self.raw = RawTable.at(spark, os.path.join(root, "raw", "weather_observations")).create_if_absent()
 
-    def _read_accepted(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.accepted)
-        except Exception:
-            return None
-
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
         self._made: list[str] = []
         try:
@@ -73,32 +68,29 @@ class IncrementalLoader:
         landed = stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FORECAST_PAYLOADS.fields])
         touched = landed.filter(F.col("run_id").isin(runs))
         acceptance = P.run_acceptance(P.payload_problems(touched, self.tracked)).select("run_id", "run_accepted")
-        bodies = touched.dropDuplicates(["payload_id"])
-        records = self._records(bodies, acceptance)
+        records = self._records(touched, acceptance)
         staged = os.path.join(self.root, "_staging", f"epoch-{epoch_id}-{uuid.uuid4().hex[:8]}")
         self._made.append(staged)
         records.write.parquet(os.path.join(staged, "records"))
-        records = self.spark.read.parquet(os.path.join(staged, "records"))
+        records = self.spark.read.schema(records.schema).parquet(os.path.join(staged, "records"))
         dates = [r[0] for r in records.select(PARTITION).distinct().collect()]
         if not dates:
             return
-        previous = self._read_accepted()
-        kept = (
-            previous.filter(F.col(PARTITION).isin(dates) & ~F.col("run_id").isin(runs))
-            if previous is not None
-            else None
-        )
-        fresh = records.filter(F.col("run_accepted")).drop("run_accepted")
-        accepted_now = fresh if kept is None else kept.unionByName(fresh)
+        accepted_now = records.filter(F.col("run_accepted")).drop("run_accepted")
+        if _exists(self.spark, self.accepted):
+            previous = self.spark.read.schema(accepted_now.schema).parquet(self.accepted)
+            accepted_now = accepted_now.unionByName(
+                previous.filter(F.col(PARTITION).isin(dates) & ~F.col("run_id").isin(runs))
+            )
         accepted_path = os.path.join(staged, "accepted")
         clustered_by_date(accepted_now).write.partitionBy(PARTITION).parquet(accepted_path)
-        self._replace_dates(self.spark.read.parquet(accepted_path), self.accepted, dates)
-        self._rebuild_raw(dates)
+        self._replace_dates(self.spark.read.schema(accepted_now.schema).parquet(accepted_path), self.accepted, dates)
+        self._rebuild_raw(dates, accepted_now.schema)
 
     def _records(self, bodies: DataFrame, acceptance: DataFrame) -> DataFrame:
         """Typed records of every loadable response of the touched runs, with whether its run is accepted."""
         typed = P.typed_records(P.flat_records(P.checked_payloads(bodies, self.tracked)), keep=["run_id"])
-        return typed.join(bounded_broadcast(acceptance), "run_id").withColumn(
+        return typed.join(acceptance, "run_id").withColumn(
             PARTITION, F.col("observation_time").cast("date")
         )
 
@@ -109,11 +101,10 @@ class IncrementalLoader:
         emptied = [d for d in dates if d not in present]
         if emptied:
             name = f"hourcast_emptied_{uuid.uuid4().hex[:10]}"
-            stored = self.spark.read.parquet(path)
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema.fields if f.name != PARTITION)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != PARTITION)
             self.spark.sql(f"CREATE TABLE {name} ({columns}, {PARTITION} date) USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{path}'")
             try:
-                select_none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in stored.schema.fields if f.name != PARTITION)
+                select_none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in rows.schema.fields if f.name != PARTITION)
                 for d in emptied:
                     self.spark.sql(
                         f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{d.isoformat()}') SELECT {select_none} WHERE false"
@@ -121,19 +112,21 @@ class IncrementalLoader:
             finally:
                 self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def _rebuild_raw(self, dates: list) -> None:
-        accepted = self.spark.read.parquet(self.accepted).filter(F.col(PARTITION).isin(dates))
+    def _rebuild_raw(self, dates: list, accepted_schema: StructType) -> None:
+        accepted = self.spark.read.schema(accepted_schema).parquet(self.accepted).filter(F.col(PARTITION).isin(dates))
         folded = collapse_upserts(accepted.select(*schemas.RAW_COLUMNS, "_arrival")).drop("_applied", "id")
         existing = self.raw.read().filter(F.col(PARTITION).isin(dates)).select(*KEY, "id")
         with_ids = folded.join(existing, KEY, "left")
-        max_id = self.raw.read().select(F.max("id")).scalar()
-        rebuilt = assign_new_ids(with_ids, max_id).select(*schemas.RAW_COLUMNS).withColumn(
+        highest = self.raw.highest_id()
+        rebuilt = assign_new_ids(with_ids, F.lit(highest)).select(*schemas.RAW_COLUMNS).withColumn(
             PARTITION, F.col("observation_time").cast("date")
         )
         staged = os.path.join(self.root, "_staging", f"raw-{uuid.uuid4().hex[:8]}")
         self._made.append(staged)
         clustered_by_date(rebuilt).write.partitionBy(PARTITION).parquet(staged)
-        self._replace_dates(self.spark.read.parquet(staged), self.raw.path, dates)
+        staged_rows = self.spark.read.schema(rebuilt.schema).parquet(staged)
+        self.raw.note_highest_id(staged_rows, highest)
+        self._replace_dates(staged_rows, self.raw.path, dates)
 
 
 def start_incremental_ingest(
