@@ -69,8 +69,8 @@ def link_quotations(
 ) -> DataFrame:
     """Rebuild conversations from messages whose quotations show what they answer.
 
-    ``sent`` orders messages in time; a quotation can only come from an earlier
-    one. ``within`` names columns, such as a mailing list, whose messages quote
+    ``sent``, columns of one type, orders messages in time, ties by id; a
+    quotation can only come from an earlier message. ``within`` names columns, such as a mailing list, whose messages quote
     each other; without them all messages do. Returns the messages' columns,
     with ``text_column`` holding only their own words, and:
 
@@ -89,7 +89,7 @@ def link_quotations(
     kept = messages.columns
     parts = F.arrow_udf(_passage_lists, "array<struct<level int, text string, hash binary>>")(text_column)
     parsed = messages.dropDuplicates([id_column]).withColumns(
-        {"_id": F.col(id_column), "_sent": F.struct(*sent, F.col(id_column)), "_scope": F.struct(F.lit(0), *within), "_parts": parts}
+        {"_id": F.col(id_column), "_sent": F.struct(F.array(*sent).alias("at"), F.col(id_column).alias("id")), "_scope": F.struct(F.lit(0), *within), "_parts": parts}
     )
     parsed = checkpointed(parsed)
     quoted = parsed.select("_id", "_sent", "_scope", F.explode("_parts").alias("part")).select(
@@ -104,7 +104,7 @@ def link_quotations(
         F.max("origin").alias("origin"), F.count("origin").alias("known"), F.count(F.lit(1)).alias("all")
     )
     replies = replies.groupBy("_id").agg(
-        F.min_by(f"origin.{id_column}", F.when(F.col("origin").isNotNull(), F.col("level"))).alias("reply_to"),
+        F.min_by("origin.id", F.when(F.col("origin").isNotNull(), F.col("level"))).alias("reply_to"),
         F.sum("known").alias("linked_quotes"),
         F.sum(F.col("all") - F.col("known")).alias("unlinked_quotes"),
     )
