@@ -27,8 +27,10 @@ SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Longer words are merged one by one with a heap, as their number of steps grows with their length.
 LONG_WORD = 100
+# Text that is split at once; its arrays take about a hundred times as much memory.
+CHUNK_BYTES = 1 << 20
 # Words that a task remembers with their tokens; further ones are encoded again in each chunk.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 _NO_PAIR = np.int64(1 << 30)
 
 
@@ -210,7 +212,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text; a null text has none."""
-        for chunk in text_chunks(texts):
+        for chunk in text_chunks(texts, CHUNK_BYTES):
             starts, ends, first = split_words(chunk)
             words, sample, place = np.unique(run_hashes(chunk, starts, ends), return_index=True, return_inverse=True)
             begin, sizes, ids = self._tokens_of(words, chunk.data, starts[sample], ends[sample])
