@@ -21,7 +21,7 @@ from hourcast.llm.text_arrays import mixed
 # monotonically_increasing_id() holds the partition above this bit and the row's number below it.
 _PARTITION_SHIFT = 33
 # Rows of one shard that one task receives and sorts.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 20_000
 
 
 def hypergeometric(draw: np.random.Generator, good: int, bad: int, sample: int) -> int:
