@@ -120,11 +120,17 @@ def link_quotations(
 
 
 def _conversations(replies: DataFrame) -> DataFrame:
-    """Each message's opening message and depth, doubling the reach of every step upward."""
+    """Each message's opening message and depth, doubling the reach of every step upward.
+
+    Messages that have reached their opening message rest, so later rounds only
+    move the ends of long conversations.
+    """
     reach = replies.select("_id", F.coalesce("reply_to", "_id").alias("up"), F.col("reply_to").isNotNull().cast("int").alias("depth"))
-    while True:
-        above = reach.select(F.col("_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        reach = checkpointed(reach.join(above, "up").select("_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more"))
-        if not reach.where("more > 0").take(1):
-            return reach.select("_id", F.col("up").alias("conversation_id"), "depth")
-        reach = reach.drop("more")
+    settled, moving = reach.where("depth = 0"), reach.where("depth > 0")
+    while moving.take(1):
+        above = settled.union(moving).select(F.col("_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        moved = moving.join(above, "up").select("_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more")
+        moved = checkpointed(moved)
+        settled = settled.union(moved.where("more = 0").drop("more"))
+        moving = moved.where("more > 0").drop("more")
+    return settled.select("_id", F.col("up").alias("conversation_id"), "depth")
