@@ -93,17 +93,19 @@ def fit_language_model(
     languages = sorted({r["language"] for r in rows})
     if not languages:
         return LanguageModel([], idf, np.zeros((FEATURES, 0)), np.zeros(0))
-    examples = []
-    for r in rows:
-        at = np.frombuffer(r["features"], np.uint16).astype(np.int64)
-        share = np.frombuffer(r["counts"], np.uint32) * idf[at]
-        examples.append((at, 100 * share / max(share.sum(), 1e-9), languages.index(r["language"])))
-    held_back = examples[::5] if len(examples) >= 50 else []
-    training = [e for k, e in enumerate(examples) if k % 5 or not held_back]
+
+    def example(row) -> tuple[np.ndarray, np.ndarray, int]:
+        # Unpacked anew at each visit: unpacked rows would take several times their memory.
+        at = np.frombuffer(row["features"], np.uint16).astype(np.int64)
+        share = np.frombuffer(row["counts"], np.uint32) * idf[at]
+        return at, 100 * share / max(share.sum(), 1e-9), languages.index(row["language"])
+
+    held_back = rows[::5] if len(rows) >= 50 else []
+    training = [r for k, r in enumerate(rows) if k % 5 or not held_back]
 
     model = FtrlProximal(FEATURES + 1, len(languages), alpha=0.1, l1=0.05, l2=0.1)
     for _ in range(EPOCHS):
-        for at, x, answer in training:
+        for at, x, answer in map(example, training):
             at, x = np.append(at, FEATURES), np.append(x, 1.0)
             weights = model.weights(at)
             odds = x @ weights
@@ -112,8 +114,8 @@ def fit_language_model(
             odds[answer] -= 1
             model.update(at, x[:, None] * odds, weights)
     weights = model.weights()
-    logits = np.array([x @ weights[at] + weights[-1] for at, x, _ in held_back]).reshape(-1, len(languages))
-    t = temperature(logits, np.array([answer for *_, answer in held_back], int))
+    logits = np.array([x @ weights[at] + weights[-1] for at, x, _ in map(example, held_back)]).reshape(-1, len(languages))
+    t = temperature(logits, np.array([languages.index(r["language"]) for r in held_back], int))
     return LanguageModel(languages, idf, 100 * weights[:-1] / t, weights[-1] / t)
 
 

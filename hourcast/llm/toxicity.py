@@ -76,9 +76,10 @@ def fit_toxicity_model(
     rows = sample.mapInArrow(_distinct_features, "answer int, draw long, features binary").collect()
     size = 1 << FEATURE_BITS
     model = FtrlProximal(size + 1, 1, alpha=2.0, l1=6.0)
-    examples = [(np.append(np.frombuffer(r["features"], np.int32), size), r["answer"]) for r in sorted(rows, key=lambda r: (r["draw"], r["features"]))]
+    rows.sort(key=lambda r: (r["draw"], r["features"]))
     for _ in range(EPOCHS):
-        for at, answer in examples:
+        for row in rows:
+            at, answer = np.append(np.frombuffer(row["features"], np.int32), size), row["answer"]
             weights = model.weights(at)
             error = 1 / (1 + np.exp(-weights.sum().clip(-30, 30))) - answer
             model.update(at, np.full_like(weights, error), weights)
