@@ -10,6 +10,7 @@ import pytest
 
 from hourcast import jobs
 from hourcast.operators import duckdb_sql as R
+from hourcast.operators import outlook_sql as O
 from hourcast.plans import duckdb_sql as M
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, tables_dir
 
@@ -41,6 +42,8 @@ CASES = {
     "latest_observations": (jobs.latest_observations, R.LATEST_OBSERVATIONS_SQL),
     "preview_observations": (jobs.preview_observations, R.PREVIEW_OBSERVATIONS_SQL),
     "run_health": (jobs.run_health, R.RUN_HEALTH_SQL),
+    "monthly_climate_summary": (jobs.monthly_climate_summary, O.MONTHLY_CLIMATE_SUMMARY_SQL),
+    "backfill_plan": (jobs.backfill_plan, O.BACKFILL_PLAN_SQL),
 }
 
 
