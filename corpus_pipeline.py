@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm import byte_pairs, language, near_duplicates, packing, toxicity
@@ -39,9 +39,15 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of rows that repeat both id and text one stays; rows without an id all stay.
+    """
     groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    # The join has already brought equal ids together, so numbering them needs no further shuffle.
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1 or doc_id is null").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
