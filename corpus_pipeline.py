@@ -27,15 +27,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null texts, texts without letters and texts that fit no language well go.
     """
     model = language.fit_language_model(docs, F.lit(True))
-    found = docs.withColumn("_found", language.language_of(F.col("text"), model))
-    kept = (F.col("_found.language") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(kept).drop("_found")
+    # A text of no known language has score 0.
+    return docs.where(language.language_of(F.col("text"), model)["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.fit_toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.withColumn("_toxic", toxicity.toxicity_of(F.col("text"), model)).where(F.col("_toxic") < TOXIC_FROM).drop("_toxic")
+    return docs.where(toxicity.toxicity_of(F.col("text"), model) < TOXIC_FROM)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +46,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     kept = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
     # The join has already brought equal ids together, so numbering them needs no further shuffle.
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1 or doc_id is null").select(docs.columns)
+    numbered = kept.select(F.struct(*docs.columns).alias("doc"), F.row_number().over(same).alias("copy"))
+    return numbered.where("copy = 1 or doc.doc_id is null").select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,8 +33,9 @@ def test_repeated_rows_become_one(spark):
     # Texts made up for the test.
     rows = [(1, "the same row twice in a table"), (1, "the same row twice in a table"), (2, "the same row twice in a table")]
     rows += [(3, "one id with a first text"), (3, "one id with quite another second text"), (None, "no id"), (None, "no id"), (4, None), (4, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("kept", F.lit("a clashing name"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"kept": F.lit("clash"), "copy": F.lit("clash"), "doc": F.lit("clash")})
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
+    assert kept.where("kept = 'clash' and copy = 'clash' and doc = 'clash'").count() == 6
     found = sorted(((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()))
     assert found == [(0, "no id"), (0, "no id"), (1, rows[0][1]), (3, rows[3][1]), (3, rows[4][1]), (4, "")]
