@@ -4,10 +4,11 @@ Each document is its set of five-word shingles. One hash orders all shingles;
 the hash range is cut into bins and the smallest hash of each bin forms the
 signature. An empty bin borrows from the first filled bin of its own fixed
 probe order (optimal densification). Bands of the signature put similar
-documents into common buckets. Inside a bucket only star-shaped edges, from
-one hub to every other member, are compared, so a bucket of n documents costs
-n - 1 comparisons; buckets that stay disconnected get further stars from other
-hubs until a round finds no new link.
+documents into common buckets. Inside a bucket star-shaped edges, from one hub
+to every other member, are compared first, which links most near copies with
+n - 1 comparisons for n documents. Buckets that still hold several components
+are then searched in full: two sets that overlap enough share one of their
+rarest shingles, so only pairs that do are compared, and no link is missed.
 """
 
 from __future__ import annotations
@@ -141,27 +142,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = docs.join(wanted.select("id"), "id", "left_semi").mapInArrow(_shingle_batches, set_schema)
     sets = checkpointed(sets.join(wanted, ["id", "digest"], "left_semi").dropDuplicates(["id"]).select("id", "shingles"))
 
-    links, tried, linked = None, None, 0
-    edges = members.select(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"))
-    while True:
-        edges = edges.where("a <> b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        edges = checkpointed(edges if tried is None else edges.join(tried, ["a", "b"], "left_anti"))
-        tried = edges if tried is None else tried.union(edges)
-        found = checkpointed(_confirmed(edges, sets, percent))
-        if not found.take(1):
-            break
-        links = found if links is None else links.union(found)
-        labels = checkpointed(connected_components(links))
-        edges = _next_stars(members, labels, linked)
-        linked += 1
+    stars = members.select(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"))
+    stars = stars.where("a <> b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    stars = checkpointed(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = checkpointed(_confirmed(stars, sets, percent))
+    labels = checkpointed(connected_components(links))
+    pairs = _pairs_between_components(members, labels, sets, percent)
+    more = checkpointed(_confirmed(pairs.join(stars, ["a", "b"], "left_anti"), sets, percent))
+    if more.take(1):
+        labels = connected_components(links.union(more))
 
     result = per_id.join(classes.select("digest", F.col("id").alias("class")), "digest", "left")
-    if links is None:
-        component = F.coalesce("class", "id")
-    else:
-        result = result.join(labels.withColumnRenamed("node", "class"), "class", "left")
-        component = F.coalesce("component", "class", "id")
+    result = result.join(labels.withColumnRenamed("node", "class"), "class", "left")
+    component = F.coalesce("component", "class", "id")
     return result.select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"), (F.col("id") == component).alias("kept")
     )
@@ -175,20 +168,44 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
-def _next_stars(members: DataFrame, labels: DataFrame, round_: int) -> DataFrame:
-    """New stars for buckets that still hold several components.
+def _pairs_between_components(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs from buckets of several components that may be similar enough to link two of them.
 
-    The hub is drawn from the members that the bucket's first hub could not
-    reach, differently in each round.
+    Shingles are put in one order, the rarest first. A pair that needs ``o``
+    common shingles has its first one at most ``o`` places before the end of
+    either set, so only the sets' first shingles are joined. Those found only
+    inside one component can't be common to a wanted pair: they come first in
+    the order and are left out of the join.
     """
     names = labels.select(F.col("node").alias("id"), "component")
-    hubs = labels.select(F.col("node").alias("first"), F.col("component").alias("first_component"))
-    members = members.select("bucket", "id", "n", F.col("hub.id").alias("first"))
-    members = members.join(names, "id", "left").join(hubs, "first", "left")
-    members = members.withColumn("component", F.coalesce("component", "id"))
-    apart = members.where(F.col("component") != F.coalesce("first_component", "first"))
-    draw = F.xxhash64("id", "bucket", F.lit(round_))
-    hubs = apart.groupBy("bucket").agg(F.min(F.struct(draw.alias("draw"), "id", "n", "component")).alias("hub"))
-    return members.join(hubs, "bucket").where("component <> hub.component").select(
-        F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")
+    named = members.select("bucket", "id", "n").join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # The two members of a smaller bucket are compared already.
+    split = named.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    split = split.where("size > 2 and low <> high").select("bucket")
+    open_ = named.join(split, "bucket", "left_semi").select("id", "n", "component").distinct()
+    shingles = checkpointed(sets.join(open_, "id").select("id", "n", "component", F.explode("shingles").alias("shingle")))
+
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    ordered = shingles.join(common.where("low <> high").select("shingle", "holders"), "shingle")
+    ordered = ordered.groupBy("id", "n", "component").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rarest"))
+    ordered = ordered.select("id", "n", "component", F.size("rarest").alias("size"), F.posexplode("rarest").alias("at", "item"))
+    # left: the set's shingles from this one on, itself included.
+    ordered = ordered.select("id", "n", "component", F.col("item.shingle").alias("shingle"), (F.col("size") - F.col("at")).alias("left"))
+    ordered = checkpointed(ordered.where(100 * F.col("left") >= percent * F.col("n")))
+
+    # a is the smaller set of a pair, so it needs more of its shingles in common.
+    a = ordered.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("a")
+    needed = percent * (F.col("a.n") + F.col("b.n"))
+    both = a.join(
+        ordered.alias("b"),
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (F.struct("a.n", "a.id") < F.struct("b.n", "b.id"))
+        & ((100 + percent) * F.least("a.left", "b.left") >= needed),
     )
+    # Common shingles are met in order: the rest can only follow the last one met.
+    met = both.groupBy(F.col("a.id").alias("x"), F.col("b.id").alias("y"), needed.alias("needed")).agg(
+        F.count(F.lit(1)).alias("met"), F.least(F.min("a.left"), F.min("b.left")).alias("left")
+    )
+    met = met.where((100 + percent) * (F.col("met") + F.col("left") - 1) >= F.col("needed"))
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))

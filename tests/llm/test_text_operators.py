@@ -64,6 +64,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {tuple(r) for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()} == expected
 
 
+def test_near_duplicates_among_many_texts_that_share_a_passage(spark):
+    # Texts made up for the test: all share a passage, only the last two are near copies.
+    passage = [f"p{k}" for k in range(404)]
+    texts = [" ".join(passage + [f"o{i}-{k}" for k in range(58 + i % 9)]) for i in range(250)]
+    texts += [" ".join(passage + [f"t{i}-{k}" for k in range(32)]) for i in range(2)]
+    expected = components({i: shingles(t) for i, t in enumerate(texts)})
+    assert expected == {i: min(i, 250) for i in range(252)}
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()} == expected
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f", "x", "a b c d e f"], [3, 3, None, 1])
     assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == [(1, 2, 1, True), (3, 2, 1, False)]
