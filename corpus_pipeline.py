@@ -19,6 +19,9 @@ from hourcast.session import new_workspace
 
 # Documents whose most likely language is less probable than this are rejected.
 LEAST_LANGUAGE_SCORE = 0.5
+# Documents that share this much of their shingles are near copies. At 80 percent
+# the search for candidates misses a pair with probability 5e-5.
+NEAR_COPY_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Of rows that repeat both id and text one stays; rows without an id all stay.
     """
-    groups = near_duplicates.near_duplicates(docs)
+    groups = near_duplicates.near_duplicates(docs, percent=NEAR_COPY_PERCENT)
     kept = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
     # The join has already brought equal ids together, so numbering them needs no further shuffle.
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")

@@ -39,3 +39,12 @@ def test_repeated_rows_become_one(spark):
     assert kept.where("kept = 'clash' and copy = 'clash' and doc = 'clash'").count() == 6
     found = sorted(((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()))
     assert found == [(0, "no id"), (0, "no id"), (1, rows[0][1]), (3, rows[3][1]), (3, rows[4][1]), (4, "")]
+
+
+def test_near_copies_go_from_80_percent(spark):
+    # Texts made up for the test: 80 common shingles of 96 (83 percent), and of 104 (77 percent).
+    def text(name, own):
+        return " ".join([f"{name}{k}" for k in range(84)] + [f"own{own}-{k}" for k in range(8 if name == "a" else 12)])
+
+    docs = spark.createDataFrame([(1, text("a", 1)), (2, text("a", 2)), (3, text("b", 3)), (4, text("b", 4))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
