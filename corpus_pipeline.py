@@ -44,10 +44,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep the document with the smallest id of each group of near copies.
 
     Of rows that repeat both id and text one stays; rows without an id all stay.
+    Different texts of one id are judged each on its own.
     """
-    groups = near_duplicates.near_duplicates(docs, percent=NEAR_COPY_PERCENT)
-    kept = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
-    # The join has already brought equal ids together, so numbering them needs no further shuffle.
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = near_duplicates.near_duplicates(docs.select(key.alias("key"), "text"), "key", percent=NEAR_COPY_PERCENT)
+    gone = groups.where("not kept").select(F.col("key.doc_id").alias("gone_id"), F.col("key.text").alias("gone_text"))
+    kept = docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_text"]), "left_anti")
+    # The join has already brought equal rows together, so numbering them needs no further shuffle.
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
     numbered = kept.select(F.struct(*docs.columns).alias("doc"), F.row_number().over(same).alias("copy"))
     return numbered.where("copy = 1 or doc.doc_id is null").select("doc.*")

@@ -48,3 +48,11 @@ def test_near_copies_go_from_80_percent(spark):
 
     docs = spark.createDataFrame([(1, text("a", 1)), (2, text("a", 2)), (3, text("b", 3)), (4, text("b", 4))], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_only_the_copied_text_of_a_repeated_id_goes(spark):
+    # Texts made up for the test.
+    copied, longer = "a text that another document has too", "a text of its own that no other document has at all"
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, longer), (3, "short")], "doc_id long, text string")
+    found = sorted(map(tuple, corpus_pipeline.without_near_duplicates(spark, docs, "").collect()))
+    assert found == [(1, copied), (2, longer), (3, "short")]
