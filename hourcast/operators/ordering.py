@@ -1,4 +1,4 @@
-"""1-based positions in a total order, computed without a single-partition window.
+"""Positions and running totals in a total order, computed without a single-partition window.
 
 A ``row_number()`` over a window with no partition moves every row into one
 task. Here rows are range-partitioned on the sort key instead, sorted inside
@@ -8,7 +8,7 @@ turns the local numbers into global ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,3 +53,24 @@ def rank_rows(
     return joined.withColumn(
         name, (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     ).drop("_row", "_part", "_first", "_before")
+
+
+def running_totals(
+    df: DataFrame, position: str, sums: Mapping[str, Column], by: Sequence[str] = (), block_rows: int = 100_000
+) -> DataFrame:
+    """Add running sums along the whole-numbered column ``position`` within each ``by`` group.
+
+    Each row's sum includes its own value. Positions must not repeat in a
+    group. Rows are summed in blocks of ``block_rows`` positions, so a group
+    of any size is spread over many tasks; only the blocks' sums are ordered
+    as a whole.
+    """
+    own = {f"_{name}": value for name, value in sums.items()}
+    rows = df.withColumns({**own, "_block": F.floor(F.col(position) / block_rows)})
+    inside = Window.partitionBy(*by, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*by, "_block").agg(*(F.sum(name).alias(name) for name in own))
+    blocks = blocks.select(*by, "_block", *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_before") for name in own))
+    added = rows.withColumns({name: F.sum(f"_{name}").over(inside) for name in sums}).join(blocks, [*by, "_block"])
+    added = added.withColumns({name: F.col(name) + F.col(f"_{name}_before") for name in sums})
+    return added.drop("_block", *own, *(f"{name}_before" for name in own))
