@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,10 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
 
-# Constants of the 64-bit finaliser of splitmix64, and an odd base for the rolling hash.
+# Constants of the 64-bit finaliser of splitmix64, and an odd multiplier.
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass
@@ -66,13 +64,6 @@ def seeds(n: int, start: int = 0) -> np.ndarray:
     return mixed(np.arange(start + 1, start + n + 1, dtype=np.uint64) * _GOLDEN) | np.uint64(1)
 
 
-@lru_cache(maxsize=4)
-def _powers(log_size: int, base: int) -> np.ndarray:
-    steps = np.full(1 << log_size, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
-
-
 def runs(chunk: TextChunk, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of bytes of one class, where class 0 separates and is dropped.
 
@@ -94,17 +85,19 @@ def runs(chunk: TextChunk, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def run_hashes(chunk: TextChunk, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
     """A 64-bit hash of each run's bytes, equal for equal bytes wherever they stand.
 
+    Each byte is mixed with its place in the run before the sums are taken, so
+    words of regular structure clash no more often than random ones.
     ``fold`` maps each byte before hashing, for instance to lower case.
     """
     n = len(chunk.data)
-    size = max(1, (n + 1).bit_length())
-    values = seeds(256)
-    if fold is not None:
-        values = values[fold]
+    codes = np.arange(n, dtype=np.int64)
+    begin = np.zeros(n, np.int64)
+    begin[starts] = starts
+    codes -= np.maximum.accumulate(begin)
+    codes = codes << 8 | (chunk.data if fold is None else fold[chunk.data])
     prefix = np.zeros(n + 1, np.uint64)
-    np.cumsum(values[chunk.data] * _powers(size, _BASE)[:n], out=prefix[1:])
-    inverse = _powers(size, pow(_BASE, -1, 1 << 64))
-    return mixed((prefix[ends] - prefix[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(mixed(codes.view(np.uint64) * _GOLDEN + _MIX_1), out=prefix[1:])
+    return mixed(prefix[ends] - prefix[starts] + (ends - starts).astype(np.uint64))
 
 
 def byte_classes(**members: bytes) -> np.ndarray:

@@ -74,6 +74,21 @@ def test_near_duplicates_among_many_texts_that_share_a_passage(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()} == expected
 
 
+def thue_morse(letters, size=1024):
+    return "".join(letters[k.bit_count() % 2] for k in range(size))
+
+
+def test_words_of_regular_structure_stay_apart(spark):
+    # Words made up for the test, which polynomial hashes confuse.
+    words = [thue_morse("ab"), thue_morse("ba")]
+    docs = documents(spark, [f"one two {w} three four five" for w in words])
+    assert [r.kept for r in near_duplicates.near_duplicates(docs).collect()] == [True, True]
+    ranks = byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    reference = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={t: k for k, t in enumerate(ranks)}, special_tokens={})
+    found = [ids.tolist() for ids in byte_pairs.Encoder(ranks).encode(pa.array(words))]
+    assert found == [reference.encode_ordinary(w) for w in words]
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f", "x", "a b c d e f"], [3, 3, None, 1])
     assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == [(1, 2, 1, True), (3, 2, 1, False)]
