@@ -1,7 +1,8 @@
 """Language identification by sparse multinomial regression on character n-grams.
 
 Character pairs and triples are hashed to a fixed number of features and
-weighted by TF-IDF, with document frequencies counted over the whole corpus.
+weighted by TF-IDF, with document frequencies counted over all documents that
+may be learned from.
 The regression is trained with FTRL-proximal under an elastic-net penalty and
 its probabilities are calibrated with a temperature.
 """
@@ -77,14 +78,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows where ``labelled`` holds and the language is not null.
 
-    Document frequencies cover every text of ``docs``; the regression sees at
-    most ``sample_size`` labelled rows. Without labelled rows the model knows
-    no language and answers ``und``.
+    Document frequencies cover every text where ``labelled`` holds; the
+    regression sees at most ``sample_size`` of these rows. Rows that repeat an
+    id are examples of their own. Without labelled rows the model knows no
+    language and answers ``und``.
     """
-    frequencies = corpus_sum(docs.select(text_column), FEATURES, _document_frequencies)
-    idf = np.log((1 + docs.select(id_column).count()) / (1 + frequencies)) + 0.1
-
     known = docs.where(labelled & F.col(language_column).isNotNull())
+    frequencies = corpus_sum(known.select(text_column), FEATURES, _document_frequencies)
+    idf = np.log((1 + known.select(id_column).count()) / (1 + frequencies)) + 0.1
+
     chosen = bounded_sample(known.select(id_column, language_column), id_column, sample_size).select(id_column)
     sample = known.join(F.broadcast(chosen), id_column, "left_semi").select(
         F.col(language_column).alias("language"), F.xxhash64(id_column).alias("draw"), text_column
