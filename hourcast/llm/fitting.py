@@ -21,9 +21,10 @@ def in_fold(id_column: str, folds: int, fold: int) -> Column:
 def bounded_sample(rows: DataFrame, id_column: str, size: int) -> DataFrame:
     """At most ``size`` rows, spread evenly by a hash of the id; all rows if there are fewer."""
     share = size / max(1, rows.count())
+    draw = F.pmod(F.xxhash64(id_column), F.lit(_HASH_RANGE))
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64(id_column), F.lit(_HASH_RANGE)) < int(share * _HASH_RANGE))
-    return rows.limit(size)
+        rows = rows.where(draw < int(share * _HASH_RANGE))
+    return rows.orderBy(draw, id_column).limit(size)
 
 
 def corpus_sum(rows: DataFrame, length: int, count: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
