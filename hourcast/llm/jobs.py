@@ -12,7 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import bit_slices, byte_pairs, language, near_duplicates, packing, quality, shuffling, toxicity, vantage_trees
+from hourcast.llm import (
+    bit_slices,
+    byte_pairs,
+    collocations,
+    exact_duplicates,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    shuffling,
+    toxicity,
+    vantage_trees,
+)
 from hourcast.llm.fitting import in_fold
 
 SEQUENCE_TOKENS = 1024
@@ -107,3 +119,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_language_model(docs, ~held_out)
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of equal texts, and whether it is the one to keep."""
+    return exact_duplicates.exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
