@@ -52,6 +52,7 @@ def test_stream_follows_runs_that_turn_bad(spark, tmp_path):
 
 def test_only_a_single_object_is_a_body(spark):
     texts = ['{"a": 1}', '{"a": 1} xx', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', "", "[1]"]
+    texts += ['{"a": 1}]', '{"a": 1}] and more', '{"a": 1},0] x', '{"a": 1}, "b"', None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, body string")
     assert [r.i for r in P.parse_bodies(rows).where("_keys is not null").collect()] == [0]
 
