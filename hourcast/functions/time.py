@@ -41,3 +41,13 @@ def local_date(ts: Column) -> Column:
 
 def local_hour(ts: Column) -> Column:
     return F.hour(ts)
+
+
+def hour_number(ts: Column) -> Column:
+    """Whole hours since 1970-01-01 00:00 of the hour that holds ``ts``."""
+    return F.unix_date(ts.cast("date")).cast("bigint") * 24 + F.hour(ts)
+
+
+def hour_start(number: Column) -> Column:
+    """The start of an hour given by its number."""
+    return F.timestamp_add("HOUR", number, F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -11,15 +11,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourcast.operators import payloads as P
-from hourcast.operators import outlook, quality, reports, upsert
+from hourcast.operators import climate, identities, outlook, quality, reports, stations, upsert
 from hourcast.operators.dedup import latest_raw_records as _latest_raw_records
 from hourcast.plans import models, pipeline
 from hourcast.plans.warehouse import Warehouse, build_warehouse
-from hourcast.session import clustered_by_date, new_workspace
-from hourcast.sources import locations, tables
+from hourcast.session import new_workspace
+from hourcast.sources import fetch, locations, tables
 from hourcast.sources.catalog import Catalog
 from hourcast.sources.raw_table import RawTable
 
@@ -49,6 +48,13 @@ def locations_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.locations_to_fetch(tables.tracked_locations(spark, tables_dir))
 
 
+def fetch_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every active place's forecast from the service's recorded answers and land each response once."""
+    places = locations.locations_to_fetch(tables.tracked_locations(spark, tables_dir))
+    fetched = fetch.replay_forecasts(places, tables.service_responses(spark, tables_dir))
+    return fetch.land_forecasts(fetched, 1, os.path.join(new_workspace(spark, "fetch"), "payloads"))
+
+
 # Raw table views
 
 
@@ -207,10 +213,7 @@ def run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the append-only raw table and store it as the keyed raw table."""
     table = RawTable.at(spark, os.path.join(new_workspace(spark, "compact"), "raw", "weather_observations"))
-    compacted = upsert.compact_raw(tables.raw_weather(spark, tables_dir))
-    clustered_by_date(compacted.withColumn("observation_date", F.col("observation_time").cast("date"))).write.partitionBy(
-        "observation_date"
-    ).parquet(table.path)
+    table.replace(upsert.compact_raw(tables.raw_weather(spark, tables_dir)), None)
     return table.rows()
 
 
@@ -233,10 +236,7 @@ def merge_payloads_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "merge")
     catalog = Catalog(spark, root).create_namespaces()
     table = catalog.raw_table()
-    compacted = upsert.compact_raw(tables.raw_weather(spark, tables_dir)).withColumn(
-        "observation_date", F.col("observation_time").cast("date")
-    )
-    clustered_by_date(compacted).write.mode("overwrite").partitionBy("observation_date").parquet(table.path)
+    table.replace(upsert.compact_raw(tables.raw_weather(spark, tables_dir)), None)
     pipeline.load_forecasts(
         spark,
         tables.forecast_payloads(spark, tables_dir),
@@ -252,6 +252,12 @@ def rebuild_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.rebuild_marts(catalog, tables.raw_weather(spark, tables_dir))
 
 
+def repair_city_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the raw table with one identity per city, rebuild the marts from it and return it."""
+    catalog = Catalog(spark, new_workspace(spark, "repair")).create_namespaces()
+    return pipeline.repair_city_identities(catalog, tables.raw_weather(spark, tables_dir))
+
+
 def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run load, rebuild and checks; return the check report even when checks fail."""
     try:
@@ -288,3 +294,26 @@ def severe_weather_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_climate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlook.monthly_climate_summary(_warehouse(spark, tables_dir).daily)
+
+
+def climate_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.climate_percentiles(int_weather_hourly_metrics(spark, tables_dir))
+
+
+def country_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.country_coverage(int_weather_hourly_metrics(spark, tables_dir))
+
+
+def city_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identities.city_history(tables.raw_weather(spark, tables_dir))
+
+
+# Weather stations
+
+
+def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_outages(tables.station_readings(spark, tables_dir))
+
+
+def fill_missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.fill_missing_hours(tables.tracked_locations(spark, tables_dir), tables.station_readings(spark, tables_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hourcast import schemas
 from hourcast.operators import payloads as P
 from hourcast.operators import quality
+from hourcast.operators.identities import with_one_identity
 from hourcast.plans import models
 from hourcast.session import checkpointed
 from hourcast.sources.catalog import Catalog
@@ -109,6 +110,21 @@ def published_models(catalog: Catalog) -> dict[str, DataFrame]:
     }
 
 
+class RepeatedKeys(RuntimeError):
+    """Marts built from repaired rows still repeat a key."""
+
+
+def repair_city_identities(catalog: Catalog, raw: DataFrame) -> DataFrame:
+    """Store ``raw`` with one identity per city as the raw table, rebuild the marts and check that no key repeats."""
+    catalog.raw_table().replace(with_one_identity(raw), None)
+    repaired = catalog.raw_table().rows()
+    rebuild_marts(catalog, repaired)
+    repeated = quality.unique_violations(published_models(catalog)).take(1)
+    if repeated:
+        raise RepeatedKeys(f"{repeated[0].model}.{repeated[0].column_name} repeats {repeated[0].value}")
+    return repaired
+
+
 @dataclass
 class RunResult:
     records_applied: int

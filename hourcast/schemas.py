@@ -89,11 +89,33 @@ SAVED_FILTERS = _fields(
     ("created_at", NTZ),
 )
 
+SERVICE_RESPONSES = _fields(
+    ("response_id", T.LongType()),
+    ("latitude", T.DoubleType()),
+    ("longitude", T.DoubleType()),
+    ("hourly", T.ArrayType(T.StringType())),
+    ("timezone", T.StringType()),
+    ("forecast_days", T.IntegerType()),
+    ("attempt", T.IntegerType()),
+    ("http_status", T.IntegerType()),
+    ("body", T.StringType()),
+)
+
+STATION_READINGS = _fields(
+    ("reading_id", T.LongType()),
+    ("location_id", T.LongType()),
+    ("observed_at", NTZ),
+    ("received_at", NTZ),
+    ("temperature_2m", T.DoubleType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "tracked_locations": TRACKED_LOCATIONS,
     "forecast_payloads": FORECAST_PAYLOADS,
     "raw_weather": RAW_WEATHER,
     "saved_filters": SAVED_FILTERS,
+    "service_responses": SERVICE_RESPONSES,
+    "station_readings": STATION_READINGS,
 }
 
 # A place to fetch, as the fetch job consumes it.

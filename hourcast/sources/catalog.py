@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.session import clustered_by_date
-from hourcast.sources.raw_table import RawTable, _hadoop_fs
+from hourcast.sources.raw_table import RawTable
+from hourcast.sources.versioned import hadoop_fs
 
 LAYERS = ("raw", "staging", "intermediate", "analytics")
 RAW_TABLE = "weather_observations"
@@ -30,11 +31,10 @@ class Catalog:
         return os.path.join(self.root, layer, name)
 
     def create_namespaces(self) -> "Catalog":
-        """Create the layer folders and the raw table if they are absent."""
+        """Create the layer folders if they are absent."""
         for layer in LAYERS:
-            fs, jpath = _hadoop_fs(self.spark, os.path.join(self.root, layer))
+            fs, jpath = hadoop_fs(self.spark, os.path.join(self.root, layer))
             fs.mkdirs(jpath)
-        self.raw_table().create_if_absent()
         return self
 
     def raw_table(self) -> RawTable:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime
 import http.client
+import itertools
 import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -85,6 +86,21 @@ def fetch_one(
     return max_attempts, status, body, error
 
 
+def _answered(requests: DataFrame, answer: Callable[..., tuple], concurrency: int) -> DataFrame:
+    """One row per place with what ``answer`` returns for its row; at most ``concurrency`` requests run at once."""
+
+    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                attempts, status, body, error = answer(row)
+                now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+                out.append((row.location_id, now, attempts, status, body, error))
+            yield pd.DataFrame(out, columns=["location_id", "fetched_at", "attempts", "http_status", "body", "error"])
+
+    return requests.repartition(concurrency).mapInPandas(fetch_partition, FETCHED)
+
+
 def fetch_forecasts(
     locations: DataFrame,
     transport: Transport = http_transport,
@@ -97,30 +113,54 @@ def fetch_forecasts(
     The transport must be importable on executors; a test passes a fake one.
     """
 
-    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                attempts, status, body, error = fetch_one(
-                    request_params(row.latitude, row.longitude), transport, timeout, max_attempts
-                )
-                out.append(
-                    {
-                        "location_id": row.location_id,
-                        "fetched_at": datetime.datetime.now(datetime.UTC).replace(tzinfo=None),
-                        "attempts": attempts,
-                        "http_status": status,
-                        "body": body,
-                        "error": error,
-                    }
-                )
-            yield pd.DataFrame(out, columns=["location_id", "fetched_at", "attempts", "http_status", "body", "error"])
+    def answer(row) -> tuple:
+        return fetch_one(request_params(row.latitude, row.longitude), transport, timeout, max_attempts)
+
+    return _answered(locations.select("location_id", "latitude", "longitude"), answer, concurrency)
+
+
+def recorded_transport(answers: Mapping[int, tuple[int | None, str | None]]) -> Transport:
+    """A transport that replays the answers recorded for the first, second, ... attempt at one request.
+
+    An attempt that was never recorded, or that got no answer, fails like a
+    lost connection.
+    """
+    attempts = itertools.count(1)
+
+    def transport(params: dict, timeout: float) -> tuple[int, str]:
+        status, body = answers.get(next(attempts), (None, None))
+        if status is None:
+            raise OSError("no recorded answer")
+        return status, body or ""
 
-    return (
-        locations.select("location_id", "latitude", "longitude")
-        .repartition(concurrency)
-        .mapInPandas(fetch_partition, FETCHED)
+    return transport
+
+
+def replay_forecasts(locations: DataFrame, recordings: DataFrame, concurrency: int = 8, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Fetch every place's forecast from recorded answers instead of the service, without waiting.
+
+    ``recordings`` name a request by position, variables, zone and days, and
+    say which attempt they answer. Of two recordings of one attempt the one
+    with the smaller ``response_id`` counts. Recordings of other requests and
+    of attempts that the client would not make are left aside.
+    """
+    asked = request_params(0.0, 0.0)
+    same_request = (
+        (F.concat_ws(",", "hourly") == asked["hourly"])
+        & (F.col("timezone") == asked["timezone"])
+        & (F.col("forecast_days") == asked["forecast_days"])
+        & F.col("attempt").between(1, max_attempts)
     )
+    place = ["latitude", "longitude"]
+    attempts = recordings.filter(same_request).groupBy(*place, "attempt").agg(F.min_by(F.struct("http_status", "body"), "response_id").alias("answer"))
+    answers = attempts.groupBy(*place).agg(F.collect_list(F.struct("attempt", "answer.http_status", "answer.body")).alias("answers"))
+    requests = locations.select("location_id", *place).join(answers, place, "left")
+
+    def answer(row) -> tuple:
+        recorded = {} if row.answers is None else {a["attempt"]: (a["http_status"], a["body"]) for a in row.answers}
+        return fetch_one(request_params(row.latitude, row.longitude), recorded_transport(recorded), 0, max_attempts, sleep=lambda seconds: None)
+
+    return _answered(requests, answer, concurrency)
 
 
 def land_forecasts(fetched: DataFrame, run_id: int, landing_path: str) -> DataFrame:
@@ -134,7 +174,8 @@ def land_forecasts(fetched: DataFrame, run_id: int, landing_path: str) -> DataFr
         F.lit(run_id).cast("bigint").alias("run_id"),
         "location_id",
         "fetched_at",
-        F.lit(datetime.datetime.now(datetime.UTC).replace(tzinfo=None)).cast("timestamp_ntz").alias("landed_at"),
+        # The clock of this machine may be behind those that fetched.
+        F.greatest("fetched_at", F.lit(datetime.datetime.now(datetime.UTC).replace(tzinfo=None)).cast("timestamp_ntz")).alias("landed_at"),
         "attempts",
         "http_status",
         "body",

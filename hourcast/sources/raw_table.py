@@ -2,41 +2,35 @@
 
 Parquet has no MERGE, unique constraint or transaction, so an upsert here is:
 
-1. land the typed batch once under a staging folder (its source is parsed
-   a single time, and a crash before the publish leaves the table as it was);
-2. read only the date partitions the batch touches and fold target rows and
-   batch records together, target first (one shuffle on the key);
-3. check the batch against the table's constraints, then write the merged
-   partitions to the staging folder, clustered by day and city;
-4. overwrite just those date partitions with a dynamic partition overwrite
-   and mark the staged copy published.
-
-A staged copy that is ready but not published is what a crash in step 4
-leaves behind; ``recover`` publishes it again, which is safe because the
-staged partitions are complete.
+1. land the typed batch once, checking the table's constraints and counting
+   its records on the way;
+2. read only the dates the batch touches and fold stored rows and batch
+   records together, stored rows first (one shuffle on the key);
+3. write the merged dates beside the stored ones and switch the table to a
+   version that names them, in one step.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourcast import schemas
-from hourcast.session import clustered_by_date
 from hourcast.operators.upsert import (
     assign_new_ids,
     collapse_upserts,
     stored_arrival,
 )
+from hourcast.sources.versioned import Version, VersionedTable, hadoop_fs
 
 PARTITION = "observation_date"
-READY = "_READY"
-PUBLISHED = "_PUBLISHED"
+STORED = T.StructType([*schemas.RAW_WEATHER.fields, T.StructField(PARTITION, T.DateType(), True)])
 
 # Column limits the raw table declares: text lengths and the columns that
 # may not be NULL.
@@ -48,110 +42,50 @@ class ConstraintViolation(ValueError):
     """A batch breaks the raw table's declared constraints; nothing was written."""
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return fs.exists(jpath)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    fs.create(jpath, True).close()
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(str(s.getPath()) for s in fs.listStatus(jpath) if s.isDirectory())
-
-
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder the caller created earlier in the same run."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     fs.delete(jpath, True)
 
 
-def constraint_violations(df: DataFrame) -> DataFrame:
-    """One row of violation counts: NULL required columns and over-long text."""
+def constraint_counts() -> list[Column]:
+    """Aggregates that count null required columns and over-long text."""
     checks = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REQUIRED]
-    checks += [F.count_if(F.length(c) > n).alias(f"long_{c}") for c, n in MAX_TEXT.items()]
-    return df.agg(*checks)
+    return checks + [F.count_if(F.length(c) > n).alias(f"long_{c}") for c, n in MAX_TEXT.items()]
 
 
 @dataclass
 class RawTable:
-    """A raw observations table at ``path``, staging its writes under ``staging_root``."""
+    """A raw observations table, staging its batches under ``staging_root``."""
 
     spark: SparkSession
-    path: str
+    stored: VersionedTable
     staging_root: str
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "RawTable":
         parent, name = os.path.split(path.rstrip("/"))
-        return cls(spark, path, os.path.join(parent, "_staging", name))
-
-    def create_if_absent(self) -> "RawTable":
-        if not _exists(self.spark, self.path):
-            empty = self.spark.createDataFrame([], schemas.RAW_WEATHER).withColumn(
-                PARTITION, F.col("observation_time").cast("date")
-            )
-            empty.write.partitionBy(PARTITION).parquet(self.path)
-        return self
+        return cls(spark, VersionedTable(spark, path, STORED, PARTITION), os.path.join(parent, "_staging", name))
 
-    def read(self) -> DataFrame:
-        stored = T.StructType([*schemas.RAW_WEATHER.fields, T.StructField(PARTITION, T.DateType(), True)])
-        return self.spark.read.schema(stored).parquet(self.path)
+    def read(self, dates: Collection | None = None) -> DataFrame:
+        return self.stored.read(dates)
 
     def rows(self) -> DataFrame:
         """The stored rows in raw-table column order."""
         return self.read().select(*schemas.RAW_COLUMNS)
 
-    def recover(self) -> int:
-        """Publish staged merges that were ready but never published; returns how many."""
-        done = 0
-        for staged in _list_dirs(self.spark, self.staging_root):
-            merged = os.path.join(staged, "merged")
-            if _exists(self.spark, os.path.join(staged, READY)) and not _exists(
-                self.spark, os.path.join(staged, PUBLISHED)
-            ):
-                self._publish(merged)
-                _touch(self.spark, os.path.join(staged, PUBLISHED))
-                done += 1
-        return done
-
-    def _publish(self, merged_path: str) -> None:
-        staged = self.spark.read.parquet(merged_path)
-        (
-            staged.select(*schemas.RAW_COLUMNS, PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
-
-    def highest_id(self) -> int:
-        """The largest id ever given out, from a small file beside the table; scans the table only without it."""
-        if _exists(self.spark, self._highest_id_path):
-            noted = self.spark.read.schema("id bigint").json(self._highest_id_path).agg(F.max("id")).first()[0]
-            if noted is not None:
-                return noted
-        return self.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-
-    def note_highest_id(self, rows: DataFrame, before: int) -> None:
-        """Note the ids of ``rows`` before they are published; a crash then only skips ids."""
-        highest = rows.agg(F.greatest(F.coalesce(F.max("id"), F.lit(0)), F.lit(before)).alias("id"))
-        highest.write.mode("overwrite").json(self._highest_id_path)
-
-    @property
-    def _highest_id_path(self) -> str:
-        return f"{self.path.rstrip('/')}_highest_id"
+    def replace(self, rows: DataFrame, dates: Collection | None, base: Version | None = None) -> None:
+        """Replace the given dates, or the whole table, by ``rows``.
+
+        Rows without an id get new ones above the largest ever given out,
+        which is kept with each version. Rows that replace the whole table
+        bring their ids.
+        """
+        base = base or self.stored.current()
+        highest = base.notes.get("highest_id", 0)
+        rows = assign_new_ids(rows, F.lit(highest)).withColumn(PARTITION, F.col("observation_time").cast("date"))
+        write, seen = self.stored.write(rows, highest_id=F.max("id"))
+        self.stored.publish(write, dates, base, highest_id=max(highest, seen["highest_id"] or 0))
 
     def upsert(self, records: DataFrame) -> int:
         """Apply typed records (raw columns plus ``_arrival``) in arrival order.
@@ -160,34 +94,22 @@ class RawTable:
         touches nothing; a batch breaking the constraints raises before the
         table changes. Replaying a batch leaves the table as it is.
         """
-        self.create_if_absent()
-        self.recover()
+        base = self.stored.current()
         staged = os.path.join(self.staging_root, uuid.uuid4().hex)
-        batch_path = os.path.join(staged, "batch")
-        records.withColumn(PARTITION, F.col("observation_time").cast("date")).write.parquet(batch_path)
-        batch = self.spark.read.parquet(batch_path)
-        applied = batch.count()
-        if applied == 0:
-            delete_own_folder(self.spark, staged)
-            return 0
-        violations = constraint_violations(batch).first().asDict()
-        if any(violations.values()):
+        observation = Observation()
+        records.observe(observation, F.count(F.lit(1)).alias("records"), *constraint_counts()).write.parquet(staged)
+        try:
+            violations = {name: n for name, n in observation.get.items() if n}
+            applied = violations.pop("records", 0)
+            if applied == 0:
+                return 0
+            if violations:
+                raise ConstraintViolation(f"batch breaks the raw table constraints: {violations}")
+            batch = self.spark.read.schema(records.schema).parquet(staged)
+            dates = [r[0] for r in batch.select(F.col("observation_time").cast("date")).distinct().collect()]
+            target = self.read(dates).select(*schemas.RAW_COLUMNS).withColumn("_arrival", stored_arrival())
+            merged = collapse_upserts(target.unionByName(batch.select(*schemas.RAW_COLUMNS, "_arrival")))
+            self.replace(merged.drop("_applied"), dates, base)
+            return applied
+        finally:
             delete_own_folder(self.spark, staged)
-            raise ConstraintViolation(
-                f"batch breaks the raw table constraints: { {k: v for k, v in violations.items() if v} }"
-            )
-        dates = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-        target = self.read().filter(F.col(PARTITION).isin(dates))
-        stored = target.select(*schemas.RAW_COLUMNS).withColumn("_arrival", stored_arrival())
-        incoming = batch.select(*schemas.RAW_COLUMNS, "_arrival")
-        merged = collapse_upserts(stored.unionByName(incoming)).drop("_applied")
-        highest = self.highest_id()
-        merged = assign_new_ids(merged, F.lit(highest)).withColumn(PARTITION, F.col("observation_time").cast("date"))
-        merged_path = os.path.join(staged, "merged")
-        clustered_by_date(merged).write.partitionBy(PARTITION).parquet(merged_path)
-        self.note_highest_id(self.spark.read.parquet(merged_path), highest)
-        _touch(self.spark, os.path.join(staged, READY))
-        self._publish(merged_path)
-        _touch(self.spark, os.path.join(staged, PUBLISHED))
-        delete_own_folder(self.spark, staged)
-        return applied

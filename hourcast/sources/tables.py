@@ -32,3 +32,11 @@ def raw_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def saved_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "saved_filters")
+
+
+def service_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "service_responses")
+
+
+def station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "station_readings")

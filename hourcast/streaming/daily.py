@@ -1,18 +1,20 @@
 """Keep the dimension, fact and daily summary current while raw rows are appended.
 
-Raw rows only ever add versions of a (city, hour) key, and each key lives in
-one observation date, so staging and the hourly metrics of a date depend on
-that date's raw rows alone. Each micro-batch therefore:
-
-1. stores its rows in a raw log partitioned by date (a replayed epoch
-   overwrites its own folder);
-2. recomputes the hourly metrics of the dates it touches, and each city
-   identity's first and last hour on those dates;
-3. rebuilds the dimension from the per-identity, per-date table, which is one
-   row per city identity and day, never the hourly data;
-4. finds city keys whose number of dimension rows changed, since that
-   multiplies all of their facts, and adds the dates those cities cover;
-5. rewrites the fact and daily summary for exactly those dates.
+A city's day depends on that city's raw rows of that day alone, and on how
+many rows the dimension holds for the city. Each micro-batch therefore:
+
+1. finds the city-days its rows touch and folds them into the newest raw row
+   of each city and hour;
+2. recomputes, for these city-days, the identities seen on the day, and from
+   them the touched cities' rows of the dimension;
+3. adds all days of the cities whose number of dimension rows changed, since
+   that multiplies their facts;
+4. recomputes the fact and daily rows of exactly these city-days.
+
+Tables are cut into slices, each a group of cities in a month. Only slices
+with a touched city-day are written again; their other rows are copied, not
+recomputed. The dimension is published last: a batch that failed before that
+finds the same cities changed when it is replayed.
 
 No watermark: late rows for old days, revisions and new spellings apply
 whenever they arrive. Once every row is consumed the published tables equal
@@ -22,18 +24,32 @@ the batch models over the whole raw table.
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hourcast import schemas
+from hourcast.functions import city_key, trim_spaces
+from hourcast.operators.dedup import latest_raw_records
 from hourcast.plans import models
-from hourcast.session import clustered_by_date
-from hourcast.sources.raw_table import _exists, delete_own_folder
+from hourcast.session import checkpointed
+from hourcast.sources.versioned import VersionedTable
 
 DATE = "observation_date"
+CITY_DAY = ["city_key", DATE]
+SLICE = "slice"
+# Groups of cities that a month is cut into.
+CITY_GROUPS = 8
+
+
+def city_group() -> Column:
+    return F.concat(F.lit("g"), F.pmod(F.xxhash64("city_key"), F.lit(CITY_GROUPS)))
+
+
+def month_slice() -> Column:
+    return F.concat_ws("-", F.substring(F.col(DATE).cast("string"), 1, 7), city_group())
 
 
 class IncrementalMarts:
@@ -41,99 +57,78 @@ class IncrementalMarts:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.raw_log = os.path.join(root, "raw_log")
-        self.metrics = os.path.join(root, "intermediate", "hourly_metrics")
-        self.identity_days = os.path.join(root, "intermediate", "city_identity_days")
-        self.key_rows = os.path.join(root, "intermediate", "city_key_rows")
-        self.dim = os.path.join(root, "analytics", "dim_cities")
-        self.fact = os.path.join(root, "analytics", "fact_weather_observations")
-        self.daily = os.path.join(root, "analytics", "mart_daily_weather_summary")
-
-    def _replace_dates(self, rows: DataFrame, path: str) -> None:
-        clustered_by_date(rows, DATE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            DATE
-        ).parquet(path)
-
-    def _staged(self, rows: DataFrame, label: str) -> DataFrame:
-        path = os.path.join(self.root, "_staging", f"{label}-{uuid.uuid4().hex[:10]}")
-        rows.write.parquet(path)
-        self._made.append(path)
-        return self.spark.read.parquet(path)
-
-    def _previous_key_rows(self, epoch_id: int) -> DataFrame | None:
-        if not _exists(self.spark, self.key_rows):
-            return None
-        versions = self.spark.read.parquet(self.key_rows)
-        earlier = versions.filter(F.col("version") < epoch_id)
-        latest = earlier.agg(F.max("version")).first()[0]
-        if latest is None:
-            return None
-        return earlier.filter(F.col("version") == latest).select("city_key", F.col("rows").alias("old_rows"))
+        raw = spark.createDataFrame([], schemas.RAW_WEATHER)
+        metrics = models.int_weather_hourly_metrics(models.stg_weather_observations(raw))
+        cities = models.dim_cities(metrics)
+        fact = models.fact_weather_observations(metrics, cities)
+
+        def table(layer: str, name: str, like: DataFrame) -> VersionedTable:
+            schema = T.StructType([*like.schema.fields, T.StructField(SLICE, T.StringType())])
+            return VersionedTable(spark, os.path.join(root, layer, name), schema, SLICE)
+
+        self.latest = table("raw", "latest_records", self._keyed(raw))
+        self.identity_days = table("intermediate", "city_identity_days", self._identity_days(metrics))
+        self.dim = table("analytics", "dim_cities", cities)
+        self.fact = table("analytics", "fact_weather_observations", fact)
+        self.daily = table("analytics", "mart_daily_weather_summary", models.mart_daily_weather_summary(fact))
+
+    @staticmethod
+    def _keyed(raw: DataFrame) -> DataFrame:
+        rows = raw.filter("city_name is not null and observation_time is not null").drop("raw_payload")
+        return rows.withColumns({"city_key": city_key(trim_spaces(F.col("city_name"))), DATE: F.col("observation_time").cast("date")})
+
+    @staticmethod
+    def _identity_days(metrics: DataFrame) -> DataFrame:
+        return models.with_city_key(metrics).groupBy(*models.DIM_GROUP, DATE).agg(
+            F.min("observation_time").alias("first_observation_at"), F.max("observation_time").alias("latest_observation_at")
+        )
+
+    def _metrics(self, city_days: DataFrame, slices: list[str]) -> DataFrame:
+        rows = self.latest.read(slices).join(city_days, CITY_DAY, "left_semi").drop(*CITY_DAY, SLICE)
+        return models.int_weather_hourly_metrics(models.stg_weather_observations(rows))
+
+    def _replace(self, table: VersionedTable, rows: DataFrame, touched: DataFrame, keys: list[str], cut: Column) -> None:
+        """Put ``rows`` in the place of all stored ones with a touched key; slices without one stay as they are."""
+        slices = [r[0] for r in touched.select(cut).distinct().collect()]
+        kept = table.read(slices).join(touched.select(*keys).distinct(), keys, "left_anti")
+        table.publish(table.write(rows.withColumn(SLICE, cut).unionByName(kept))[0], slices)
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        self._made: list[str] = []
-        try:
-            self._apply(batch, epoch_id)
-        finally:
-            for path in self._made:
-                delete_own_folder(self.spark, path)
-
-    def _apply(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.filter(F.col("city_name").isNotNull() & F.col("observation_time").isNotNull()).withColumn(
-            DATE, F.col("observation_time").cast("date")
-        )
-        rows.write.mode("overwrite").partitionBy(DATE).parquet(os.path.join(self.raw_log, f"epoch={epoch_id}"))
-        dates = [r[0] for r in rows.select(DATE).distinct().collect()]
-        if not dates:
+        rows = checkpointed(self._keyed(batch))
+        touched = checkpointed(rows.select(*CITY_DAY).distinct())
+        slices = [r[0] for r in touched.select(month_slice()).distinct().collect()]
+        if not slices:
             return
-        log = self.spark.read.parquet(self.raw_log).filter(F.col(DATE).isin(dates))
-        raw = log.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_WEATHER.fields])
-        metrics = self._staged(models.int_weather_hourly_metrics(models.stg_weather_observations(raw)), "metrics")
-        self._replace_dates(metrics, self.metrics)
-        identity_days = models.with_city_key(metrics).groupBy(*models.DIM_GROUP, DATE).agg(
-            F.min("observation_time").alias("first_observation_at"),
-            F.max("observation_time").alias("latest_observation_at"),
-        )
-        self._replace_dates(identity_days, self.identity_days)
-
-        all_days = self.spark.read.parquet(self.identity_days)
-        dim = self._staged(
-            all_days.groupBy(*models.DIM_GROUP)
-            .agg(
-                F.count(F.lit(1)).alias("total_days_tracked"),
-                F.min("first_observation_at").alias("first_observation_at"),
-                F.max("latest_observation_at").alias("latest_observation_at"),
-            )
-            .select(*schemas.DIM_COLUMNS),
-            "dim",
+        stored = self.latest.read(slices).join(touched, CITY_DAY, "left_semi").drop(SLICE)
+        self._replace(self.latest, latest_raw_records(stored.unionByName(rows)), touched, CITY_DAY, month_slice())
+        self._replace(self.identity_days, self._identity_days(self._metrics(touched, slices)), touched, CITY_DAY, month_slice())
+
+        cities = touched.select("city_key").distinct()
+        days = self.identity_days.read().join(cities, "city_key", "left_semi")
+        dim = days.groupBy(*models.DIM_GROUP).agg(
+            F.count_distinct(DATE).alias("total_days_tracked"),
+            F.min("first_observation_at").alias("first_observation_at"),
+            F.max("latest_observation_at").alias("latest_observation_at"),
         )
-        dim.write.mode("overwrite").parquet(self.dim)
-
-        key_rows = dim.groupBy("city_key").agg(F.count(F.lit(1)).alias("rows"))
-        previous = self._previous_key_rows(epoch_id)
-        if previous is None:
-            changed = key_rows.select("city_key")
-        else:
-            changed = (
-                key_rows.join(previous, "city_key", "full_outer")
-                .filter(~F.col("rows").eqNullSafe(F.col("old_rows")))
-                .select("city_key")
-            )
-        key_rows.write.mode("overwrite").parquet(os.path.join(self.key_rows, f"version={epoch_id}"))
-        moved = all_days.join(changed, "city_key", "left_semi").select(DATE).distinct()
-        rebuild = sorted(set(dates) | {r[0] for r in moved.collect()})
-
-        hourly = self.spark.read.parquet(self.metrics).filter(F.col(DATE).isin(rebuild)).select(*schemas.METRICS_COLUMNS)
-        fact = self._staged(models.fact_weather_observations(hourly, self.spark.read.parquet(self.dim)), "fact")
-        self._replace_dates(fact, self.fact)
-        daily = models.mart_daily_weather_summary(
-            self.spark.read.parquet(self.fact).filter(F.col(DATE).isin(rebuild)).select(*schemas.FACT_COLUMNS)
-        )
-        self._replace_dates(self._staged(daily, "daily"), self.daily)
-
-    def published_daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.daily).select(*schemas.DAILY_COLUMNS)
+        dim = checkpointed(dim.select(*schemas.DIM_COLUMNS))
+        counts = dim.groupBy("city_key").agg(F.count(F.lit(1)).alias("rows"))
+        before = self.dim.read().groupBy("city_key").agg(F.count(F.lit(1)).alias("rows"))
+        changed = counts.join(before, ["city_key", "rows"], "left_anti")
+        rebuilt = checkpointed(days.join(changed, "city_key", "left_semi").select(*CITY_DAY).union(touched).distinct())
+
+        slices = [r[0] for r in rebuilt.select(month_slice()).distinct().collect()]
+        fact = checkpointed(models.fact_weather_observations(self._metrics(rebuilt, slices), dim))
+        self._replace(self.fact, fact, rebuilt, CITY_DAY, month_slice())
+        self._replace(self.daily, models.mart_daily_weather_summary(fact), rebuilt, CITY_DAY, month_slice())
+        self._replace(self.dim, dim, cities, ["city_key"], city_group())
+
+    def published(self) -> dict[str, DataFrame]:
+        """The dimension, fact and daily summary as they stand."""
+        return {
+            "dim_cities": self.dim.read().drop(SLICE),
+            "fact_weather_observations": self.fact.read().drop(SLICE),
+            "mart_daily_weather_summary": self.daily.read().drop(SLICE),
+        }
 
 
 def start_incremental_daily_summary(

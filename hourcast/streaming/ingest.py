@@ -29,13 +29,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from hourcast import schemas
 from hourcast.operators import payloads as P
-from hourcast.operators.upsert import assign_new_ids, collapse_upserts
-from hourcast.session import clustered_by_date
-from hourcast.sources.raw_table import PARTITION, RawTable, _exists, delete_own_folder
+from hourcast.operators.upsert import collapse_upserts
+from hourcast.sources.raw_table import PARTITION, RawTable, delete_own_folder
+from hourcast.sources.versioned import VersionedTable
 
 KEY = ["city_name", "observation_time"]
 
@@ -49,7 +48,7 @@ class IncrementalLoader:
         self.root = root
         self.landed = os.path.join(root, "landed")
         self.accepted = os.path.join(root, "accepted_records")
-        self.raw = RawTable.at(spark, os.path.join(root, "raw", "weather_observations")).create_if_absent()
+        self.raw = RawTable.at(spark, os.path.join(root, "raw", "weather_observations"))
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
         self._made: list[str] = []
@@ -76,16 +75,13 @@ class IncrementalLoader:
         dates = [r[0] for r in records.select(PARTITION).distinct().collect()]
         if not dates:
             return
-        accepted_now = records.filter(F.col("run_accepted")).drop("run_accepted")
-        if _exists(self.spark, self.accepted):
-            previous = self.spark.read.schema(accepted_now.schema).parquet(self.accepted)
-            accepted_now = accepted_now.unionByName(
-                previous.filter(F.col(PARTITION).isin(dates) & ~F.col("run_id").isin(runs))
-            )
-        accepted_path = os.path.join(staged, "accepted")
-        clustered_by_date(accepted_now).write.partitionBy(PARTITION).parquet(accepted_path)
-        self._replace_dates(self.spark.read.schema(accepted_now.schema).parquet(accepted_path), self.accepted, dates)
-        self._rebuild_raw(dates, accepted_now.schema)
+        now = records.filter(F.col("run_accepted")).drop("run_accepted")
+        accepted = VersionedTable(self.spark, self.accepted, now.schema, PARTITION)
+        kept = accepted.read(dates).filter(~F.col("run_id").isin(runs))
+        accepted.publish(accepted.write(now.unionByName(kept))[0], dates)
+        folded = collapse_upserts(accepted.read(dates).select(*schemas.RAW_COLUMNS, "_arrival")).drop("_applied", "id")
+        stored = self.raw.read(dates).select(*KEY, "id")
+        self.raw.replace(folded.join(stored, KEY, "left").select(*schemas.RAW_COLUMNS), dates)
 
     def _records(self, bodies: DataFrame, acceptance: DataFrame) -> DataFrame:
         """Typed records of every loadable response of the touched runs, with whether its run is accepted."""
@@ -94,40 +90,6 @@ class IncrementalLoader:
             PARTITION, F.col("observation_time").cast("date")
         )
 
-    def _replace_dates(self, rows: DataFrame, path: str, dates: list) -> None:
-        """Overwrite ``dates`` of the table at ``path`` with ``rows``; dates without rows end empty."""
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
-        present = {r[0] for r in rows.select(PARTITION).distinct().collect()}
-        emptied = [d for d in dates if d not in present]
-        if emptied:
-            name = f"hourcast_emptied_{uuid.uuid4().hex[:10]}"
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != PARTITION)
-            self.spark.sql(f"CREATE TABLE {name} ({columns}, {PARTITION} date) USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{path}'")
-            try:
-                select_none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in rows.schema.fields if f.name != PARTITION)
-                for d in emptied:
-                    self.spark.sql(
-                        f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{d.isoformat()}') SELECT {select_none} WHERE false"
-                    )
-            finally:
-                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-    def _rebuild_raw(self, dates: list, accepted_schema: StructType) -> None:
-        accepted = self.spark.read.schema(accepted_schema).parquet(self.accepted).filter(F.col(PARTITION).isin(dates))
-        folded = collapse_upserts(accepted.select(*schemas.RAW_COLUMNS, "_arrival")).drop("_applied", "id")
-        existing = self.raw.read().filter(F.col(PARTITION).isin(dates)).select(*KEY, "id")
-        with_ids = folded.join(existing, KEY, "left")
-        highest = self.raw.highest_id()
-        rebuilt = assign_new_ids(with_ids, F.lit(highest)).select(*schemas.RAW_COLUMNS).withColumn(
-            PARTITION, F.col("observation_time").cast("date")
-        )
-        staged = os.path.join(self.root, "_staging", f"raw-{uuid.uuid4().hex[:8]}")
-        self._made.append(staged)
-        clustered_by_date(rebuilt).write.partitionBy(PARTITION).parquet(staged)
-        staged_rows = self.spark.read.schema(rebuilt.schema).parquet(staged)
-        self.raw.note_highest_id(staged_rows, highest)
-        self._replace_dates(staged_rows, self.raw.path, dates)
-
 
 def start_incremental_ingest(
     spark: SparkSession,

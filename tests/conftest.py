@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["tracked_locations", "forecast_payloads", "raw_weather", "saved_filters"]
+TABLES = ["tracked_locations", "forecast_payloads", "raw_weather", "saved_filters", "station_readings"]
 
 
 def data_root() -> str:

@@ -10,7 +10,9 @@ import pytest
 
 from hourcast import jobs
 from hourcast.operators import duckdb_sql as R
+from hourcast.operators import identities_sql as I
 from hourcast.operators import outlook_sql as O
+from hourcast.operators import stations_sql as S
 from hourcast.plans import duckdb_sql as M
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, tables_dir
 
@@ -43,6 +45,11 @@ CASES = {
     "preview_observations": (jobs.preview_observations, R.PREVIEW_OBSERVATIONS_SQL),
     "run_health": (jobs.run_health, R.RUN_HEALTH_SQL),
     "monthly_climate_summary": (jobs.monthly_climate_summary, O.MONTHLY_CLIMATE_SUMMARY_SQL),
+    "city_history": (jobs.city_history, I.CITY_HISTORY_SQL),
+    "repair_city_identities": (jobs.repair_city_identities, I.REPAIR_CITY_IDENTITIES_SQL),
+    "country_coverage": (jobs.country_coverage, I.COUNTRY_COVERAGE_SQL),
+    "station_outages": (jobs.station_outages, S.STATION_OUTAGES_SQL),
+    "fill_missing_hours": (jobs.fill_missing_hours, S.FILL_MISSING_HOURS_SQL),
     "backfill_plan": (jobs.backfill_plan, O.BACKFILL_PLAN_SQL),
 }
 

@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+from hourcast import schemas
 from hourcast.sources import fetch
 from hourcast.sources.locations import default_locations
 
@@ -86,3 +87,36 @@ def test_fetch_job_lands_every_place_once(spark):
     rows = landed.collect()
     assert len(rows) == 7 and {r.attempts for r in rows} == {1} and {r.http_status for r in rows} == {200}
     assert len({r.payload_id for r in rows}) == 7
+
+
+def recording(number, latitude, attempt, status, body, **other):
+    asked = fetch.request_params(latitude, 0.0)
+    request = {"hourly": asked["hourly"].split(","), "timezone": "auto", "forecast_days": 3} | other
+    return (number, latitude, 0.0, request["hourly"], request["timezone"], request["forecast_days"], attempt, status, body)
+
+
+def test_replayed_requests_follow_the_recorded_attempts(spark):
+    good = json.dumps(SAMPLE)
+    recordings = [
+        recording(1, 1.0, 1, 200, good),
+        recording(2, 1.0, 2, 200, "{}"),  # made after a good answer: never asked for
+        recording(3, 2.0, 1, None, None),
+        recording(4, 2.0, 2, 200, '{"cut o'),
+        recording(5, 2.0, 3, 200, good),
+        recording(6, 3.0, 1, 503, "busy"),
+        recording(7, 3.0, 2, 500, "broken"),
+        recording(8, 3.0, 3, 400, "refused"),
+        recording(9, 3.0, 4, 200, good),  # beyond the attempts a client makes
+        recording(10, 4.0, 1, 200, good, timezone="UTC"),
+        recording(11, 4.0, 1, 200, good, forecast_days=1),
+        recording(12, 4.0, 1, 200, good, hourly=["temperature_2m"]),
+        recording(14, 6.0, 1, 200, "{}"),
+        recording(13, 6.0, 1, 200, good),
+    ]
+    places = [(k, "", "", float(k) if k < 7 else None, 0.0) for k in range(1, 8)]
+    fetched = fetch.replay_forecasts(
+        spark.createDataFrame(places, schemas.LOCATION), spark.createDataFrame(recordings, schemas.SERVICE_RESPONSES)
+    )
+    found = {r.location_id: (r.attempts, r.http_status, r.body) for r in fetched.collect()}
+    nothing = (3, None, None)
+    assert found == {1: (1, 200, good), 2: (3, 200, good), 3: (3, 400, "refused"), 4: nothing, 5: nothing, 6: (1, 200, good), 7: nothing}
