@@ -27,6 +27,17 @@ def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     return build_warehouse(tables.raw_weather(spark, tables_dir))
 
 
+def _stored_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The models over hourly metrics that are stored once, for reports that use several of them."""
+
+    def store(metrics: DataFrame) -> DataFrame:
+        path = os.path.join(new_workspace(spark, "metrics"), "int_weather_hourly_metrics")
+        metrics.write.parquet(path)
+        return spark.read.schema(metrics.schema).parquet(path)
+
+    return build_warehouse(tables.raw_weather(spark, tables_dir), store)
+
+
 def _published(spark: SparkSession, model: DataFrame, name: str) -> DataFrame:
     """Replace a mart's stored table with ``model`` and read it back."""
     return Catalog(spark, new_workspace(spark, name)).create_namespaces().publish_table(model, name)
@@ -109,7 +120,7 @@ def dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(spark, _model_frames(_warehouse(spark, tables_dir)))
+    return quality.quality_report(spark, _model_frames(_stored_warehouse(spark, tables_dir)))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +144,7 @@ def check_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = _warehouse(spark, tables_dir)
+    w = _stored_warehouse(spark, tables_dir)
     return reports.kpis(w.cities, w.fact, w.daily)
 
 
@@ -143,25 +154,25 @@ def city_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.filter_cities(
-        _warehouse(spark, tables_dir).daily, tables.saved_filters(spark, tables_dir)
+        _stored_warehouse(spark, tables_dir).daily, tables.saved_filters(spark, tables_dir)
     )
 
 
 def precipitation_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.precipitation_by_city(
-        _warehouse(spark, tables_dir).daily, tables.saved_filters(spark, tables_dir)
+        _stored_warehouse(spark, tables_dir).daily, tables.saved_filters(spark, tables_dir)
     )
 
 
 def max_wind_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.max_wind_by_city(
-        _warehouse(spark, tables_dir).daily, tables.saved_filters(spark, tables_dir)
+        _stored_warehouse(spark, tables_dir).daily, tables.saved_filters(spark, tables_dir)
     )
 
 
 def temperature_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.temperature_series(
-        _warehouse(spark, tables_dir).daily, tables.saved_filters(spark, tables_dir)
+        _stored_warehouse(spark, tables_dir).daily, tables.saved_filters(spark, tables_dir)
     )
 
 
@@ -293,7 +304,7 @@ def severe_weather_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_climate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return outlook.monthly_climate_summary(_warehouse(spark, tables_dir).daily)
+    return outlook.monthly_climate_summary(_stored_warehouse(spark, tables_dir).daily)
 
 
 def climate_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 Each check counts violations and passes when there are none. Counts of all
 not-null and range checks of one model come from a single aggregate; each
 uniqueness check is one grouped count and the relationship check one anti
-join, all gathered into one row by scalar subqueries and unpivoted.
+join, all gathered into one row by scalar subqueries and unpivoted. A run that
+writes the models counts their rows on the way and needs no such aggregate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Plausible hourly temperatures, bounds included.
@@ -129,21 +131,40 @@ def temperature_range_violations(fact: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:
-    """The 18 configured checks: model, check name, column, failures, passed."""
+def row_checks(model: str) -> list[Column]:
+    """Aggregates that count a model's rows failing its not-null checks, by column, and its ``_range`` check.
+
+    They need no other row, so they can be observed while the model is written.
+    """
+    spec = next(spec for spec in CHECKS if spec.model == model)
+    counts = [F.count_if(F.col(c).isNull()).alias(c) for c in spec.not_null]
+    if model == FACT:
+        counts.append(F.count_if(out_of_range(F.col("temperature_celsius"))).alias("_range"))
+    return counts
+
+
+def quality_report(
+    spark: SparkSession, models: dict[str, DataFrame], observed: Mapping[str, Mapping[str, int]] | None = None
+) -> DataFrame:
+    """The 18 configured checks: model, check name, column, failures, passed.
+
+    ``observed`` holds each model's ``row_checks`` if they were counted when
+    the models were written; only keys are then read again.
+    """
     entries: list[tuple[str, str, str, object]] = []
     for spec in CHECKS:
         df = models[spec.model]
-        counts = [F.count_if(F.col(c).isNull()).alias(c) for c in spec.not_null]
-        if spec.model == FACT:
-            counts.append(F.count_if(out_of_range(F.col("temperature_celsius"))).alias("_range"))
-        row = df.agg(*counts)
+        row = None if observed else df.agg(*row_checks(spec.model))
+
+        def failing(count: str) -> Column:
+            return F.lit(observed[spec.model][count]) if observed else row.select(count).scalar()
+
         for column in spec.unique:
             entries.append(
                 (spec.model, "unique", column, repeated_keys(df, column).select(F.count(F.lit(1))).scalar())
             )
         for column in spec.not_null:
-            entries.append((spec.model, "not_null", column, row.select(column).scalar()))
+            entries.append((spec.model, "not_null", column, failing(column)))
         if spec.model == FACT:
             entries.append(
                 (
@@ -153,7 +174,7 @@ def quality_report(spark: SparkSession, models: dict[str, DataFrame]) -> DataFra
                     orphan_keys(df, models[DIM]).select(F.count(F.lit(1))).scalar(),
                 )
             )
-            entries.append((spec.model, "temperature_range", "temperature_celsius", row.select("_range").scalar()))
+            entries.append((spec.model, "temperature_range", "temperature_celsius", failing("_range")))
     one_row = spark.range(1).select(*[e[3].cast("bigint").alias(f"c{i}") for i, e in enumerate(entries)])
     stacked = F.inline(
         F.array(

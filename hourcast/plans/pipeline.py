@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast import schemas
@@ -74,31 +75,39 @@ def load_forecasts(
     return LoadResult(validated, loaded, applied)
 
 
-def rebuild_marts(catalog: Catalog, raw: DataFrame) -> DataFrame:
+def publish_marts(catalog: Catalog, raw: DataFrame) -> dict[str, dict[str, int]]:
     """Rebuild and publish staging, dimension, fact and daily summary from ``raw``.
 
     The metrics are checkpointed once for the dimension and the fact; the
     dimension is written before the fact so the fact's join reads a stored,
-    counted table; the daily summary reads the stored fact. Returns one row
-    per output with its row count. A failing step raises and stops the rest.
+    counted table; the daily summary reads the stored fact. Rows, nulls and
+    implausible temperatures are counted while each output is written: returns
+    these counts by output. A failing step raises and stops the rest.
     """
-    spark = catalog.spark
+    counts = {name: Observation() for name in MART_OUTPUTS}
+
+    def counted(name: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda df: df.observe(counts[name], F.count(F.lit(1)).alias("rows"), *quality.row_checks(name))
+
     staging = catalog.publish_view(models.stg_weather_observations(raw), "stg_weather_observations")
-    metrics = checkpointed(models.int_weather_hourly_metrics(staging))
-    cities = catalog.publish_table(models.dim_cities(metrics), "dim_cities")
-    fact = catalog.publish_table(
-        models.fact_weather_observations(metrics, cities),
-        "fact_weather_observations",
-        partition_by="observation_date",
-    ).select(*schemas.FACT_COLUMNS)
-    daily = catalog.publish_table(models.mart_daily_weather_summary(fact), "mart_daily_weather_summary")
-    counts = [
-        ("stg_weather_observations", metrics.count()),
-        ("dim_cities", cities.count()),
-        ("fact_weather_observations", fact.count()),
-        ("mart_daily_weather_summary", daily.count()),
-    ]
-    return spark.createDataFrame(counts, "output string, row_count bigint")
+    # The metrics have every row and column of staging.
+    metrics = checkpointed(counted("stg_weather_observations")(models.int_weather_hourly_metrics(staging)))
+    cities = catalog.publish_table(models.dim_cities(metrics), "dim_cities", counted=counted("dim_cities"))
+    fact = models.fact_weather_observations(metrics, cities)
+    fact = catalog.publish_table(fact, "fact_weather_observations", "observation_date", counted("fact_weather_observations"))
+    daily = models.mart_daily_weather_summary(fact.select(*schemas.FACT_COLUMNS))
+    catalog.publish_table(daily, "mart_daily_weather_summary", counted=counted("mart_daily_weather_summary"))
+    return {name: observation.get for name, observation in counts.items()}
+
+
+def row_counts(spark: SparkSession, counts: dict[str, dict[str, int]]) -> DataFrame:
+    """One row per published output with its number of rows."""
+    return spark.createDataFrame([(name, seen["rows"]) for name, seen in counts.items()], "output string, row_count bigint")
+
+
+def rebuild_marts(catalog: Catalog, raw: DataFrame) -> DataFrame:
+    """Rebuild and publish every mart; returns one row per output with its row count."""
+    return row_counts(catalog.spark, publish_marts(catalog, raw))
 
 
 def published_models(catalog: Catalog) -> dict[str, DataFrame]:
@@ -156,9 +165,9 @@ def weather_etl_run(
     loaded = load_forecasts(
         spark, payloads, tracked, catalog.raw_table(), os.path.join(warehouse_root, "quarantine", "payloads")
     )
-    outputs = rebuild_marts(catalog, catalog.raw_table().rows())
-    report = checkpointed(quality.quality_report(spark, published_models(catalog)))
-    result = RunResult(loaded.records_applied, loaded.records_per_run, outputs, report)
+    counts = publish_marts(catalog, catalog.raw_table().rows())
+    report = checkpointed(quality.quality_report(spark, published_models(catalog), counts))
+    result = RunResult(loaded.records_applied, loaded.records_per_run, row_counts(spark, counts), report)
     failed = [f"{r.model}.{r.check_name}.{r.column_name}" for r in report.filter(~F.col("passed")).collect()]
     if failed and fail_on_check:
         raise DataQualityError(result, failed)

@@ -8,6 +8,7 @@ replaced in full on every build; the raw table is only ever upserted.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +46,19 @@ class Catalog:
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
 
-    def publish_table(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        """Replace an analytics table in full and return it read back."""
+    def publish_table(
+        self, df: DataFrame, name: str, partition_by: str | None = None, counted: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Replace an analytics table in full and return it read back.
+
+        ``counted`` may observe the rows. It gets them after the last shuffle,
+        where every row passes once even if tasks are repeated.
+        """
+        if partition_by:
+            df = clustered_by_date(df, partition_by)
+        writer = (counted(df) if counted else df).write.mode("overwrite")
         if partition_by:
-            writer = clustered_by_date(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
-        else:
-            writer = df.write.mode("overwrite")
+            writer = writer.partitionBy(partition_by)
         path = self.path("analytics", name)
         writer.parquet(path)
         return self.read_table(name)

@@ -9,8 +9,10 @@ from decimal import Decimal
 import pytest
 
 from hourcast import jobs
-from hourcast.operators import outlook, payloads
+from hourcast.operators import outlook, payloads, quality
 from hourcast.plans import pipeline
+from hourcast.sources import tables
+from hourcast.sources.catalog import Catalog
 from tests.conftest import tables_dir
 from tests.test_payloads import LIMITS, MEASURES, load_python, python_records, rounded
 from tests.test_rejected_runs import body, landed, places
@@ -108,3 +110,13 @@ def test_freshness_counts_back_from_the_newest_response(spark):
     responses = landed(spark, (1, 1, body(1, 5.0)), (5, 2, None))
     row = outlook.run_freshness(places(spark), payloads.validate_payloads(responses, places(spark))).first()
     assert (row.hours_since_accepted, row.latest_run_id, row.latest_run_quarantined) == (4, 2, True)
+
+
+def test_counts_taken_while_writing_equal_a_later_look(spark, tmp_path):
+    catalog = Catalog(spark, str(tmp_path)).create_namespaces()
+    counts = pipeline.publish_marts(catalog, tables.raw_weather(spark, tables_dir("odd")))
+    published = pipeline.published_models(catalog)
+    assert {name: seen["rows"] for name, seen in counts.items()} == {name: df.count() for name, df in published.items()}
+    observed = quality.quality_report(spark, published, counts)
+    assert sorted(map(tuple, observed.collect())) == sorted(map(tuple, quality.quality_report(spark, published).collect()))
+    assert sum(r.failures for r in observed.collect()) > 0
