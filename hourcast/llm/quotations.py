@@ -2,9 +2,10 @@
 
 A message's lines are split by their quote level (the number of leading ``>``)
 into passages. Passages are normalised and hashed; a quoted passage belongs to
-the first earlier message that wrote it as its own text. The message quoted at
-the lowest level is the one replied to, and following replies upward leads to
-the message that opened the conversation.
+the latest earlier message that wrote it as its own text. Where several did,
+the next deeper quotation decides: it is what the right one answered. The
+message quoted at the lowest level is the one replied to, and following
+replies upward leads to the message that opened the conversation.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators.ordering import rank_rows
+from hourcast.operators.ordering import rank_rows, running_totals
 from hourcast.session import checkpointed
 
 _MARKS = re.compile(r"(?:[ \t]?>)+")
@@ -56,14 +57,54 @@ def passage_hash(passage: str) -> bytes:
     return blake2b(" ".join(passage.split()).casefold().encode(), digest_size=16).digest()
 
 
-_PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("text", pa.string()), ("hash", pa.binary())]))
+def answered_hashes(levels: Sequence[int], hashes: Sequence[bytes]) -> list[bytes | None]:
+    """For each passage, the hash of what it answers: the first passage of the nearest quotation one level deeper.
+
+    A quotation that follows counts before one that precedes.
+    """
+    found: list[bytes | None] = [None] * len(levels)
+    for order in (range(len(levels)), range(len(levels) - 1, -1, -1)):
+        first: dict[int, bytes] = {}
+        last = None
+        for k in order:
+            # Forwards a run keeps its first passage; backwards each one replaces the passage after it.
+            if order.step < 0 or levels[k] != last:
+                first[levels[k]] = hashes[k]
+            last = levels[k]
+            found[k] = first.get(levels[k] + 1, found[k])
+    return found
+
+
+_PART = "struct<level int, text string, hash binary, answered binary>"
+_PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("text", pa.string()), ("hash", pa.binary()), ("answered", pa.binary())]))
 
 
 def _passage_lists(texts: pa.Array) -> pa.Array:
-    rows = [[{"level": level, "text": p, "hash": passage_hash(p)} for level, p in passages(t or "")] for t in texts.to_pylist()]
+    rows = []
+    for text in texts.to_pylist():
+        parts = passages(text or "")
+        hashes = [passage_hash(p) for _, p in parts]
+        answered = answered_hashes([level for level, _ in parts], hashes)
+        rows.append([{"level": level, "text": p, "hash": h, "answered": a} for (level, p), h, a in zip(parts, hashes, answered)])
     return pa.array(rows, _PASSAGES)
 
 
+def _latest_writers(quoted: DataFrame, written: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``origin``, the latest earlier row of ``written`` with equal keys, and ``among``, how many such rows there are.
+
+    Both kinds of rows are numbered in time together. The count of writers up
+    to a quotation then names its origin, so a phrase that everybody writes
+    and quotes joins one row, not all of them.
+    """
+    events = written.select(*keys, "_sent", F.lit(1).alias("_writes")).distinct()
+    events = events.unionByName(quoted.select(*keys, "_sent", F.lit(0).alias("_writes")).distinct())
+    placed = rank_rows(events, [F.col("_sent"), F.col("_writes")], by=keys, name="_place")
+    placed = checkpointed(running_totals(placed, "_place", {"among": F.col("_writes")}, by=keys))
+    writers = placed.where("_writes = 1").select(*keys, "among", F.col("_sent").alias("origin"))
+    found = placed.where("_writes = 0 and among > 0").join(writers, [*keys, "among"]).select(*keys, "_sent", "among", "origin")
+    return quoted.join(found, [*keys, "_sent"], "left")
+
+
 def link_quotations(
     messages: DataFrame, sent: Sequence[Column], id_column: str, text_column: str = "text", within: Sequence[str] = ()
 ) -> DataFrame:
@@ -87,26 +128,24 @@ def link_quotations(
     added = ["reply_to", "conversation_id", "depth", "position", "linked_quotes", "unlinked_quotes"]
     messages = messages.drop(*added).where(F.col(id_column).isNotNull())
     kept = messages.columns
-    parts = F.arrow_udf(_passage_lists, "array<struct<level int, text string, hash binary>>")(text_column)
+    parts = F.arrow_udf(_passage_lists, f"array<{_PART}>")(text_column)
     parsed = messages.dropDuplicates([id_column]).withColumns(
         {"_id": F.col(id_column), "_sent": F.struct(F.array(*sent).alias("at"), F.col(id_column).alias("id")), "_scope": F.struct(F.lit(0), *within), "_parts": parts}
     )
     parsed = checkpointed(parsed)
     quoted = parsed.select("_id", "_sent", "_scope", F.explode("_parts").alias("part")).select(
-        "_id", "_sent", "_scope", "part.level", "part.hash"
-    )
-    # One origin for each passage, so a passage quoted everywhere joins a single row.
-    origins = quoted.where("level = 0").groupBy("_scope", "hash").agg(F.min("_sent").alias("origin"))
-    quoted = quoted.where("level > 0").groupBy("_id", "_sent", "_scope", "hash").agg(F.min("level").alias("level"))
-    linked = quoted.join(origins, ["_scope", "hash"], "left").withColumn("origin", F.when(F.col("origin") < F.col("_sent"), F.col("origin")))
-    # Of the messages quoted at the lowest level the latest is the one answered.
-    replies = linked.groupBy("_id", "level").agg(
-        F.max("origin").alias("origin"), F.count("origin").alias("known"), F.count(F.lit(1)).alias("all")
+        "_id", "_sent", "_scope", "part.level", "part.hash", "part.answered"
     )
-    replies = replies.groupBy("_id").agg(
-        F.min_by("origin.id", F.when(F.col("origin").isNotNull(), F.col("level"))).alias("reply_to"),
-        F.sum("known").alias("linked_quotes"),
-        F.sum(F.col("all") - F.col("known")).alias("unlinked_quotes"),
+    written = quoted.where("level = 0")
+    quoted = quoted.where("level > 0").groupBy("_id", "_sent", "_scope", "hash").agg(F.min(F.struct("level", "answered")).alias("least")).select("*", "least.*")
+    linked = _latest_writers(quoted.drop("least"), written, ["_scope", "hash"]).withColumnsRenamed({"origin": "_origin", "among": "_among"})
+    linked = _latest_writers(linked, written.where("answered is not null"), ["_scope", "hash", "answered"])
+    linked = linked.withColumns({"among": F.coalesce("among", "_among"), "origin": F.coalesce("origin", "_origin")})
+    # The passage with the fewest possible origins tells best which message was answered, then the latest origin.
+    surest = F.when(F.col("origin").isNotNull(), F.struct(-F.col("level"), -F.col("among"), "origin"))
+    known = F.count("origin")
+    replies = linked.groupBy("_id").agg(
+        F.max_by("origin.id", surest).alias("reply_to"), known.alias("linked_quotes"), (F.count(F.lit(1)) - known).alias("unlinked_quotes")
     )
     roots = _conversations(checkpointed(parsed.select("_id").join(replies.select("_id", "reply_to"), "_id", "left")))
 

@@ -122,3 +122,20 @@ def test_quotations_rebuild_conversations(spark):
 
 def test_passages_by_level():
     assert passages("a\nb\n\n> c\n> > d\ne") == [(0, "a\nb"), (1, "c"), (2, "d"), (0, "e")]
+
+
+def test_quotations_of_equal_words_follow_the_deeper_quotation(spark):
+    # Mails made up for the test: two questions get the same answer, and both answers are answered.
+    texts = [
+        "Shall we meet on Monday?",
+        "Shall we move to Rome?",
+        "Fine with me.\n> Shall we meet on Monday?",
+        "Fine with me.\n> Shall we move to Rome?",
+        "Then Monday.\n> Fine with me.\n>> Shall we meet on Monday?",
+        "Then Rome.\n> Fine with me.\n>> Shall we move to Rome?",
+        "Which one?\n> Fine with me.",
+        "Good.\n> Then Rome.\n>\n> Fine with me.",
+    ]
+    mails = spark.createDataFrame(list(enumerate(texts, start=1)), "id long, text string")
+    found = {r.id: (r.reply_to, r.conversation_id) for r in link_quotations(mails, [F.col("id")], "id").collect()}
+    assert found == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (2, 2), 5: (3, 1), 6: (4, 2), 7: (4, 2), 8: (6, 2)}
