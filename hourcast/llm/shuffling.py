@@ -93,7 +93,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     ``rows`` must be read from stored files, whose partitions and row order a
     repeated task finds again; store other results first. A partition that
-    changes between counting and sending raises an error.
+    has grown between counting and sending raises an error.
     """
     rows = rows.drop("shard", "slot")
     sizes = {r["part"]: r["count"] for r in rows.groupBy(F.spark_partition_id().alias("part")).count().collect()}
@@ -125,5 +125,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     sent = rows.withColumn("_row", F.monotonically_increasing_id())
     sent = sent.withColumn("_to", F.arrow_udf(send, "shard int, slot long")("_row"))
     sent = sent.withColumns({"shard": F.col("_to.shard"), "slot": F.col("_to.slot")}).drop("_row", "_to")
-    blocks = max(shards, sum(sizes.values()) // BLOCK_ROWS)
-    return sent.repartition(blocks, "shard", F.floor(F.col("slot") / BLOCK_ROWS)).sortWithinPartitions("shard", "slot")
+    # Blocks are partitions of their own; hashing so few of them would leave some tasks with several.
+    blocks = max(1, -(-int(totals.max(initial=0)) // BLOCK_ROWS))
+    block = (F.col("shard") * blocks + F.floor(F.col("slot") / BLOCK_ROWS)).cast("int")
+    return sent.repartitionById(shards * blocks, block).sortWithinPartitions("shard", "slot")
