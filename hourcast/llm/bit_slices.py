@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.vector_blocks import best_in_blocks, usable
 
-BLOCK_ROWS = 65_536
-BLOCK_QUERIES = 128
+BLOCK_ROWS = 16_384
 LEVELS = 256
 
 
@@ -110,14 +109,18 @@ def top_scores(vectors: DataFrame, every: int = 50, k: int = 5, id_column: str =
     rows = rows.where(F.col("id").isNotNull() & usable("vector", allow_zero=True))
     rows = rows.withColumn("vector", F.transform("vector", lambda x: F.floor(LEVELS * x.cast("double"))))
 
-    def search(ids, values, query_ids, queries):
+    def prepare(ids, values):
         index = BitSlicedIndex(values)
-        found = []
-        for query_id, weights in zip(query_ids, queries):
-            own = np.searchsorted(ids, query_id)
-            own = int(own) if own < len(ids) and ids[own] == query_id else None
-            at = index.top(weights, k, own)
-            found.append((np.full(len(at), query_id), ids[at], values[at] @ weights))
-        return tuple(np.concatenate(c) for c in zip(*found))
-
-    return best_in_blocks(rows, F.col("id") % every == 0, search, "long", k, BLOCK_ROWS, BLOCK_QUERIES)
+
+        def search(query_ids, queries):
+            found = []
+            for query_id, weights in zip(query_ids, queries):
+                own = np.searchsorted(ids, query_id)
+                own = int(own) if own < len(ids) and ids[own] == query_id else None
+                at = index.top(weights, k, own)
+                found.append((np.full(len(at), query_id), ids[at], values[at] @ weights))
+            return tuple(np.concatenate(c) for c in zip(*found))
+
+        return search
+
+    return best_in_blocks(rows, F.col("id") % every == 0, prepare, "long", k, BLOCK_ROWS)

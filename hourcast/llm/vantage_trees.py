@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from hourcast.llm.vector_blocks import best_in_blocks, usable
 
 SHARD_VECTORS = 16_384
-SHARD_QUERIES = 1_024
 LEAF_VECTORS = 256
 RELAXATION = 1.25
 
@@ -80,31 +79,38 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
-def nearest_in_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
-    """The ``k`` best other vectors of a shard for each query, as query ids, ids and inner products."""
-    vectors, queries = vectors.astype(np.float64), queries.astype(np.float64)
-    # Equal vectors are one point of the tree, which stands for its smallest ids.
-    distinct, group = np.unique(vectors, axis=0, return_inverse=True)
-    by_group = np.argsort(group.ravel(), kind="stable")
-    sizes = np.bincount(group.ravel())
-    first = np.cumsum(sizes) - sizes
-    squares = (distinct**2).sum(axis=1)
-    points = np.hstack([distinct, np.sqrt(squares.max() - squares)[:, None]])
-    found = VantageTree(points).nearest(np.hstack([queries, np.zeros((len(queries), 1))]), min(k + 1, len(points)), relaxation)
-
-    query, at = np.nonzero(found >= 0)
-    point = found[query, at]
-    copies = np.minimum(sizes[point], k + 1)
-    start = np.repeat(first[point] - (np.cumsum(copies) - copies), copies)
-    row = by_group[start + np.arange(copies.sum())]
-    query = np.repeat(query, copies)
-    other = ids[row] != query_ids[query]
-    row, query = row[other], query[other]
-    scores = inner_products(queries[query], vectors[row])
-    order = np.lexsort([ids[row], -scores, query])
-    query, row, scores = query[order], row[order], scores[order]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    return query_ids[query][rank < k], ids[row][rank < k], scores[rank < k]
+class Shard:
+    """A tree over one shard's vectors, built once for all queries."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors.astype(np.float64)
+        # Equal vectors are one point of the tree, which stands for its smallest ids.
+        distinct, group = np.unique(self.vectors, axis=0, return_inverse=True)
+        self.by_group = np.argsort(group.ravel(), kind="stable")
+        self.sizes = np.bincount(group.ravel())
+        squares = (distinct**2).sum(axis=1)
+        self.tree = VantageTree(np.hstack([distinct, np.sqrt(squares.max() - squares)[:, None]]))
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
+        """The ``k`` best other vectors for each query, as query ids, ids and inner products."""
+        ids, vectors, by_group, sizes = self.ids, self.vectors, self.by_group, self.sizes
+        queries = queries.astype(np.float64)
+        first = np.cumsum(sizes) - sizes
+        found = self.tree.nearest(np.hstack([queries, np.zeros((len(queries), 1))]), min(k + 1, len(sizes)), relaxation)
+
+        query, at = np.nonzero(found >= 0)
+        point = found[query, at]
+        copies = np.minimum(sizes[point], k + 1)
+        start = np.repeat(first[point] - (np.cumsum(copies) - copies), copies)
+        row = by_group[start + np.arange(copies.sum())]
+        query = np.repeat(query, copies)
+        other = ids[row] != query_ids[query]
+        row, query = row[other], query[other]
+        scores = inner_products(queries[query], vectors[row])
+        order = np.lexsort([ids[row], -scores, query])
+        query, row, scores = query[order], row[order], scores[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        return query_ids[query][rank < k], ids[row][rank < k], scores[rank < k]
 
 
 def nearest_vectors(
@@ -121,7 +127,8 @@ def nearest_vectors(
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & usable("vector", allow_zero=False))
 
-    def search(ids, found, query_ids, queries):
-        return nearest_in_shard(ids, found, query_ids, queries, k, relaxation)
+    def prepare(ids, found):
+        shard = Shard(ids, found)
+        return lambda query_ids, queries: shard.nearest(query_ids, queries, k, relaxation)
 
-    return best_in_blocks(rows, F.col("id") % every == 0, search, "double", k, SHARD_VECTORS, SHARD_QUERIES)
+    return best_in_blocks(rows, F.col("id") % every == 0, prepare, "double", k, SHARD_VECTORS)

@@ -1,22 +1,22 @@
 """Searching a set of query vectors against all vectors, block by block.
 
-Vectors are dealt into blocks of bounded size by a hash of their id, and each
-pair of a candidate block and a query block is one group for one task. Only
-the best few answers of each query leave a task.
+Vectors are dealt into blocks of bounded size by a hash of their id. Each
+vector is sent once, and each block's index is built once in one task; the
+queries then stream past it. Only the best few answers of each query leave a
+task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A search takes candidate ids and vectors and query ids and vectors, ids ascending,
-# and returns the found query ids, candidate ids and scores.
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Takes query ids and vectors, ids ascending, and returns the found query ids, candidate ids and scores.
+Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def usable(vector: str, allow_zero: bool) -> Column:
@@ -27,35 +27,45 @@ def usable(vector: str, allow_zero: bool) -> Column:
 
 
 def best_in_blocks(
-    vectors: DataFrame, is_query: Column, search: Search, score_type: str, k: int, block_rows: int, block_queries: int
+    vectors: DataFrame, is_query: Column, prepare: Callable[[np.ndarray, np.ndarray], Search], score_type: str, k: int, block_rows: int
 ) -> DataFrame:
     """Each query's ``k`` best answers over all blocks: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``vectors`` has columns ``id`` and ``vector``, usable ones only. Vectors
-    meet queries of the same length. Higher scores rank first, ties go to the
+    ``vectors`` has columns ``id`` and ``vector``, usable ones only, and
+    ``prepare`` turns a block's ids and vectors into a search. Vectors meet
+    queries of the same length. Higher scores rank first, ties go to the
     smaller id. Rows that repeat an id count once.
     """
-    queries = vectors.where(is_query)
-    candidate_blocks = max(1, -(-vectors.count() // block_rows))
-    query_blocks = max(1, -(-queries.count() // block_queries))
-
-    def dealt(rows: DataFrame, own: int, other: int, names: tuple[str, str]) -> DataFrame:
-        own_block = F.pmod(F.xxhash64("id", F.lit(own)), F.lit(own)).alias(names[0])
-        every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other - 1).cast("long"))).alias(names[1])
-        return rows.select("id", "vector", F.size("vector").alias("dims"), own_block, every_other)
-
-    left = dealt(vectors, candidate_blocks, query_blocks, ("candidates", "queries"))
-    right = dealt(queries, query_blocks, candidate_blocks, ("queries", "candidates"))
-
-    def answer(candidates: pa.Table, asked: pa.Table) -> pa.Table:
-        found = (np.zeros(0, np.int64),) * 3
-        if candidates.num_rows and asked.num_rows:
-            found = search(*_arrays(candidates), *_arrays(asked))
-        kinds = (pa.int64(), pa.int64(), pa.int64() if score_type == "long" else pa.float64())
-        return pa.table([pa.array(c).cast(t) for c, t in zip(found, kinds)], ["query_id", "vec_id", "score"])
-
-    keys = ["candidates", "queries", "dims"]
-    found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(answer, f"query_id long, vec_id long, score {score_type}")
+    vectors = vectors.withColumn("dims", F.size("vector"))
+    blocks = max(1, -(-vectors.count() // block_rows))
+    # Candidates come first in their block, as the sort order of asked shows.
+    candidates = vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "dims", F.lit(0).alias("asked"), "id", "vector")
+    queries = vectors.where(is_query).groupBy("id", "dims").agg(F.min("vector").alias("vector"))
+    queries = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "dims", F.lit(1).alias("asked"), "id", "vector")
+    rows = candidates.union(queries).repartitionById(blocks, F.col("block")).sortWithinPartitions("dims", "asked", "id")
+    kinds = (pa.int64(), pa.int64(), pa.int64() if score_type == "long" else pa.float64())
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length, held, search = None, [], None
+        for batch in batches:
+            dims, asked = batch.column("dims").to_numpy(), batch.column("asked").to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(2 * dims + asked)) + 1).tolist(), len(dims)]
+            for begin, end in zip(bounds, bounds[1:]):
+                if begin == end:
+                    continue
+                part = batch.slice(begin, end - begin)
+                if dims[begin] != length:
+                    length, held, search = dims[begin], [], None
+                if not asked[begin]:
+                    held.append(part)
+                    continue
+                if held:
+                    search, held = prepare(*_arrays(pa.Table.from_batches(held))), []
+                if search:
+                    found = search(*_arrays(pa.Table.from_batches([part])))
+                    yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(found, kinds)], ["query_id", "vec_id", "score"])
+
+    found = rows.mapInArrow(answer, f"query_id long, vec_id long, score {score_type}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

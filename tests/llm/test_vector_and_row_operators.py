@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hourcast.llm import bit_slices, shuffling, vantage_trees
 from hourcast.llm.components import connected_components
 from hourcast.llm.quotations import link_quotations, passages
+from tests.conftest import tables_dir
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +140,18 @@ def test_quotations_of_equal_words_follow_the_deeper_quotation(spark):
     mails = spark.createDataFrame(list(enumerate(texts, start=1)), "id long, text string")
     found = {r.id: (r.reply_to, r.conversation_id) for r in link_quotations(mails, [F.col("id")], "id").collect()}
     assert found == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (2, 2), 5: (3, 1), 6: (4, 2), 7: (4, 2), 8: (6, 2)}
+
+
+def test_vantage_trees_recall_on_stored_embeddings(spark):
+    table = spark.read.parquet(f"{tables_dir('sf0.01')}/embeddings.parquet")
+    rows = [(r.vec_id, r.embedding) for r in table.where("embedding is not null").collect()]
+    ids, points = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
+    found = {}
+    for r in vantage_trees.nearest_vectors(table).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = []
+    for query, ids_found in found.items():
+        products = points @ points[ids == query][0]
+        products[ids == query] = -np.inf
+        hits.append(len(ids_found & set(ids[np.argsort(-products)[:20]].tolist())) / 20)
+    assert len(hits) == (ids % 20 == 0).sum() and np.mean(hits) >= 0.9
