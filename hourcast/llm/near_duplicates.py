@@ -9,6 +9,8 @@ to every other member, are compared first, which links most near copies with
 n - 1 comparisons for n documents. Buckets that still hold several components
 are then searched in full: two sets that overlap enough share one of their
 rarest shingles, so only pairs that do are compared, and no link is missed.
+Where a template has many filled-in copies, rounds of stars among the holders
+of each rare shingle merge most components before that last search.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ BAND_BINS = 5
 BANDS = 25
 BINS = BAND_BINS * BANDS
 
+# Up to this many pairs for each rare shingle are compared directly, without further rounds of stars.
+PAIRS_PER_SHINGLE = 2
+# Edges of one document that a task compares with a single copy of its set.
+EDGES_PER_COPY = 1000
+
 WORD_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 
@@ -147,8 +154,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stars = checkpointed(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = checkpointed(_confirmed(stars, sets, percent))
     labels = checkpointed(connected_components(links))
-    pairs = _pairs_between_components(members, labels, sets, percent)
-    more = checkpointed(_confirmed(pairs.join(stars, ["a", "b"], "left_anti"), sets, percent))
+    rarest = _rarest_shingles(members, labels, sets, percent)
+    compared, before, open_pairs = stars, None, _open_pairs(rarest)
+    # Each round must halve the open pairs, so rounds are few; what they leave is compared in full.
+    while open_pairs > PAIRS_PER_SHINGLE * rarest.count() and (before is None or 2 * open_pairs <= before):
+        stars = checkpointed(_stars_of_shingles(rarest, percent).join(compared, ["a", "b"], "left_anti"))
+        links = checkpointed(links.union(_confirmed(stars, sets, percent)))
+        compared = compared.union(stars)
+        labels = checkpointed(connected_components(links))
+        rarest = _rarest_shingles(members, labels, sets, percent)
+        before, open_pairs = open_pairs, _open_pairs(rarest)
+    pairs = checkpointed(_pairs_of_shingles(rarest, percent).join(compared, ["a", "b"], "left_anti"))
+    more = checkpointed(_confirmed(pairs, sets, percent))
     if more.take(1):
         labels = connected_components(links.union(more))
 
@@ -162,20 +179,32 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The edges whose full sets are similar enough."""
-    both = edges.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+    both = _with_sets(_with_sets(edges, sets, "a", "b"), sets, "b", "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
-def _pairs_between_components(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs from buckets of several components that may be similar enough to link two of them.
+def _with_sets(edges: DataFrame, sets: DataFrame, end: str, other: str) -> DataFrame:
+    """Attach the set of one end of each edge.
+
+    The edges of a hub are dealt by their other end to several tasks, each with its own copy of the hub's set.
+    """
+    hubs = edges.groupBy(end).agg(F.floor(F.count(F.lit(1)) / EDGES_PER_COPY).alias("more")).where("more > 0")
+    more = F.coalesce("more", F.lit(0).cast("long"))
+    dealt = edges.join(hubs, end, "left").withColumn("copy", F.pmod(F.xxhash64(other), more + 1)).drop("more")
+    copies = sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}")).join(hubs, end, "left")
+    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), more))).drop("more")
+    return dealt.join(copies, [end, "copy"]).drop("copy")
+
+
+def _rarest_shingles(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles that a similar document of another component must share, for each document that may have one.
 
     Shingles are put in one order, the rarest first. A pair that needs ``o``
     common shingles has its first one at most ``o`` places before the end of
-    either set, so only the sets' first shingles are joined. Those found only
+    either set, so only the sets' first shingles are returned. Those found only
     inside one component can't be common to a wanted pair: they come first in
-    the order and are left out of the join.
+    the order and are left out.
     """
     names = labels.select(F.col("node").alias("id"), "component")
     named = members.select("bucket", "id", "n").join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -191,13 +220,32 @@ def _pairs_between_components(members: DataFrame, labels: DataFrame, sets: DataF
     ordered = ordered.select("id", "n", "component", F.size("rarest").alias("size"), F.posexplode("rarest").alias("at", "item"))
     # left: the set's shingles from this one on, itself included.
     ordered = ordered.select("id", "n", "component", F.col("item.shingle").alias("shingle"), (F.col("size") - F.col("at")).alias("left"))
-    ordered = checkpointed(ordered.where(100 * F.col("left") >= percent * F.col("n")))
+    return checkpointed(ordered.where(100 * F.col("left") >= percent * F.col("n")))
+
+
+def _open_pairs(rarest: DataFrame) -> int:
+    """How many pairs of documents from different components share a rare shingle, counted for each shingle."""
+    held = rarest.groupBy("shingle", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = held.groupBy("shingle").agg((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.col("n") * F.col("n"))).alias("pairs"))
+    return int(pairs.agg(F.sum("pairs") / 2).first()[0] or 0)
+
+
+def _stars_of_shingles(rarest: DataFrame, percent: int) -> DataFrame:
+    """Edges from one holder of each rare shingle to its holders in other components."""
+    # The hub has the smallest hash, so that one document is the hub of most shingles it holds.
+    hub = F.min(F.struct(F.xxhash64("component", "id").alias("hash"), "id", "n", "component", "left")).alias("hub")
+    edges = rarest.join(rarest.groupBy("shingle").agg(hub), "shingle").where("component <> hub.component")
+    edges = edges.where((100 + percent) * F.least("left", "hub.left") >= percent * (F.col("n") + F.col("hub.n")))
+    return edges.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+
 
+def _pairs_of_shingles(rarest: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that may still be similar enough."""
     # a is the smaller set of a pair, so it needs more of its shingles in common.
-    a = ordered.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("a")
+    a = rarest.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("a")
     needed = percent * (F.col("a.n") + F.col("b.n"))
     both = a.join(
-        ordered.alias("b"),
+        rarest.alias("b"),
         (F.col("a.shingle") == F.col("b.shingle"))
         & (F.col("a.component") != F.col("b.component"))
         & (F.struct("a.n", "a.id") < F.struct("b.n", "b.id"))

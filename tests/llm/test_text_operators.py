@@ -74,6 +74,24 @@ def test_near_duplicates_among_many_texts_that_share_a_passage(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()} == expected
 
 
+def test_copies_of_a_form_letter_need_few_comparisons(spark, monkeypatch):
+    # Letters made up for the test: a fixed text with three fields, each filled with one of ten words.
+    draw = random.Random(3)
+    texts = []
+    for _ in range(500):
+        letter = [f"w{k}" for k in range(110)]
+        for field in (20, 55, 90):
+            letter.insert(field, f"field{field}is{draw.randrange(10)}")
+        texts.append(" ".join(letter))
+    compared = []
+    confirmed = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda edges, *rest: compared.append(edges.count()) or confirmed(edges, *rest))
+    monkeypatch.setattr(near_duplicates, "EDGES_PER_COPY", 20)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    assert found == components({i: shingles(t) for i, t in enumerate(texts)})
+    assert sum(compared) < 15 * len(texts)
+
+
 def thue_morse(letters, size=1024):
     return "".join(letters[k.bit_count() % 2] for k in range(size))
 
