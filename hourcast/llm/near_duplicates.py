@@ -152,22 +152,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stars = members.select(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"))
     stars = stars.where("a <> b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
     stars = checkpointed(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = checkpointed(_confirmed(stars, sets, percent))
-    labels = checkpointed(connected_components(links))
+    labels = checkpointed(connected_components(_confirmed(stars, sets, percent)))
     rarest = _rarest_shingles(members, labels, sets, percent)
-    compared, before, open_pairs = stars, None, _open_pairs(rarest)
+    compared, open_pairs = stars, _open_pairs(rarest)
     # Each round must halve the open pairs, so rounds are few; what they leave is compared in full.
-    while open_pairs > PAIRS_PER_SHINGLE * rarest.count() and (before is None or 2 * open_pairs <= before):
+    while open_pairs > PAIRS_PER_SHINGLE * rarest.count():
         stars = checkpointed(_stars_of_shingles(rarest, percent).join(compared, ["a", "b"], "left_anti"))
-        links = checkpointed(links.union(_confirmed(stars, sets, percent)))
         compared = compared.union(stars)
-        labels = checkpointed(connected_components(links))
+        labels = checkpointed(_merged(labels, _confirmed(stars, sets, percent)))
+        # A pair of different components was one before the round too, so it still shares one of these shingles.
+        rarest = checkpointed(_relabelled(rarest, labels))
+        if 2 * _open_pairs(rarest) > open_pairs:
+            break
         rarest = _rarest_shingles(members, labels, sets, percent)
-        before, open_pairs = open_pairs, _open_pairs(rarest)
+        open_pairs = _open_pairs(rarest)
     pairs = checkpointed(_pairs_of_shingles(rarest, percent).join(compared, ["a", "b"], "left_anti"))
     more = checkpointed(_confirmed(pairs, sets, percent))
     if more.take(1):
-        labels = connected_components(links.union(more))
+        labels = _merged(labels, more)
 
     result = per_id.join(classes.select("digest", F.col("id").alias("class")), "digest", "left")
     result = result.join(labels.withColumnRenamed("node", "class"), "class", "left")
@@ -177,6 +179,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after adding links; known ones enter as stars, which need few steps."""
+    return connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
+def _relabelled(rarest: DataFrame, labels: DataFrame) -> DataFrame:
+    """The same shingles under their documents' present components."""
+    now = labels.select(F.col("node").alias("id"), F.col("component").alias("now"))
+    return rarest.join(now, "id", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
+
+
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The edges whose full sets are similar enough."""
     both = _with_sets(_with_sets(edges, sets, "a", "b"), sets, "b", "a")
