@@ -62,20 +62,26 @@ def _explicit_selections(filters: DataFrame) -> DataFrame:
     )
 
 
+def _unrestricted_selections(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """``rows`` once for every filter with no stored list, tagged with ``filter_id``.
+
+    Both sides carry a slot number, every such filter once per slot, so that
+    the join spreads over tasks whatever the size of either side.
+    """
+    slots = F.explode(F.sequence(F.lit(0), F.lit(SELECT_ALL_SLOTS - 1))).alias("_slot")
+    select_all = filters.filter(F.col("city_names").isNull()).select("filter_id", slots)
+    slot = F.pmod(F.hash(*rows.columns), F.lit(SELECT_ALL_SLOTS))
+    return rows.withColumn("_slot", slot).join(select_all, "_slot").drop("_slot")
+
+
 def select_cities(rows: DataFrame, filters: DataFrame) -> DataFrame:
     """Rows of the cities each saved filter selects, tagged with ``filter_id``.
 
     Listed names are an equi-join on ``city_name``. Filters with no stored
-    list select everything: each row meets them all. Both sides carry a slot
-    number, every such filter once per slot, so that the join spreads over
-    tasks whatever the size of either side.
+    list select everything: each row meets them all.
     """
     explicit = rows.join(_explicit_selections(filters), "city_name")
-    slots = F.explode(F.sequence(F.lit(0), F.lit(SELECT_ALL_SLOTS - 1))).alias("_slot")
-    select_all = filters.filter(F.col("city_names").isNull()).select("filter_id", slots)
-    slot = F.pmod(F.hash(*rows.columns), F.lit(SELECT_ALL_SLOTS))
-    everything = rows.withColumn("_slot", slot).join(select_all, "_slot").drop("_slot")
-    return explicit.unionByName(everything)
+    return explicit.unionByName(_unrestricted_selections(rows, filters))
 
 
 def filter_cities(daily: DataFrame, filters: DataFrame) -> DataFrame:
@@ -101,13 +107,18 @@ def max_wind_by_city(daily: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def temperature_series(daily: DataFrame, filters: DataFrame) -> DataFrame:
-    """Daily mean temperature per selected city, ranked newest day first, then name."""
-    selected = select_cities(
-        daily.select("observation_date", "city_name", "avg_temperature_celsius"), filters
+    """Daily mean temperature per selected city, ranked newest day first, then name.
+
+    Filters that select every city share one ranking of all rows, made before
+    the rows are repeated for each filter. Only listed cities are ranked anew.
+    """
+    series = daily.select("observation_date", "city_name", "avg_temperature_celsius")
+    ranked = rank_rows(series, [F.col("observation_date").desc(), F.col("city_name").asc()])
+    listed = ranked.join(_explicit_selections(filters), "city_name").withColumnRenamed("position", "_place")
+    listed = rank_rows(listed, [F.col("_place")], by=["filter_id"]).drop("_place")
+    return listed.unionByName(_unrestricted_selections(ranked, filters)).select(
+        "filter_id", "observation_date", "city_name", "avg_temperature_celsius", "position"
     )
-    return rank_rows(
-        selected, [F.col("observation_date").desc(), F.col("city_name").asc()], by=["filter_id"]
-    ).select("filter_id", "observation_date", "city_name", "avg_temperature_celsius", "position")
 
 
 def daily_summary_sorted(daily: DataFrame) -> DataFrame:
