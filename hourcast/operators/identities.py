@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hourcast import schemas
 from hourcast.functions import city_key, trim_spaces
-from hourcast.operators.upsert import LAST_SEEN, stored_arrival
+from hourcast.operators.upsert import DAY, LAST_SEEN, stored_arrival
+from hourcast.session import clustered_by_date, stored
 
 ATTRIBUTES = ["country", "latitude", "longitude", "timezone"]
 
@@ -45,15 +46,18 @@ def with_one_identity(raw: DataFrame) -> DataFrame:
 
     Names that differ in case or outer blanks are one city. Its identity is
     that of its first complete row. An hour keeps the id and the audit text of
-    its first arrival and the measures of its last.
+    its first arrival and the measures of its last. Rows come with their date,
+    dealt by it.
     """
     keyed = raw.filter("city_name is not null and observation_time is not null")
     keyed = keyed.withColumns({"_city": F.lower(trim_spaces(F.col("city_name"))), "_arrival": stored_arrival()})
     identity = ["city_name", *ATTRIBUTES]
     incomplete = F.exists(F.array(*(F.col(c).isNull() for c in identity)), lambda x: x)
-    cities = keyed.groupBy("_city").agg(F.min_by(F.struct(*identity), F.struct(incomplete, "_arrival")).alias("_identity"))
-    hours = keyed.groupBy("_city", "observation_time").agg(
+    cities = stored(keyed.groupBy("_city").agg(F.min_by(F.struct(*identity), F.struct(incomplete, "_arrival")).alias("_identity")))
+    narrow = keyed.select("_city", "observation_time", "id", "raw_payload", *LAST_SEEN)
+    dealt = clustered_by_date(narrow.withColumn(DAY, F.col("observation_time").cast("date")), raw.count(), then="_city")
+    hours = dealt.withColumn("_arrival", stored_arrival()).groupBy(DAY, "_city", "observation_time").agg(
         F.min_by(F.struct("id", "raw_payload"), "_arrival").alias("_first"), F.max_by(F.struct(*LAST_SEEN), "_arrival").alias("_last")
     )
-    rows = hours.join(cities, "_city").select("observation_time", "_identity.*", "_first.*", "_last.*")
-    return rows.select(*schemas.RAW_COLUMNS)
+    rows = hours.join(cities, "_city").select(DAY, "observation_time", "_identity.*", "_first.*", "_last.*")
+    return rows.select(*schemas.RAW_COLUMNS, DAY)

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast import schemas
+from hourcast.session import clustered_by_date
 
 KEY = ["city_name", "observation_time"]
+DAY = "observation_date"
 FIRST_SEEN = ["id", "country", "latitude", "longitude", "timezone", "raw_payload"]
 LAST_SEEN = [*schemas.MEASURES, "ingested_at"]
 
@@ -50,10 +52,16 @@ def collapse_upserts(rows: DataFrame, arrival: str = "_arrival") -> DataFrame:
 
     ``rows`` has the raw columns and an ``arrival`` struct. Keys with a NULL
     part are grouped as values of their own; callers drop them first where
-    the table forbids them. ``_applied`` counts the batch rows of each key.
+    the table forbids them. ``_applied`` counts the batch rows of each key. A
+    row without an arrival only lends its id to a key that has none.
+
+    Rows that :func:`dealt_by_day` has dealt are folded where they are, and
+    come out ordered by day as a write by day needs them.
     """
     order = F.col(arrival)
-    agg = rows.groupBy(*KEY).agg(
+    rows = rows if DAY in rows.columns else rows.withColumn(DAY, F.col("observation_time").cast("date"))
+    agg = rows.groupBy(DAY, *KEY).agg(
+        F.max("id").alias("_id"),
         F.min_by(F.struct(*FIRST_SEEN), order).alias("_first"),
         F.max_by(F.struct(*LAST_SEEN), order).alias("_last"),
         F.count_if(order["source"] == 1).alias("_applied"),
@@ -61,13 +69,22 @@ def collapse_upserts(rows: DataFrame, arrival: str = "_arrival") -> DataFrame:
     cols = {c: F.col("_first")[c] for c in FIRST_SEEN}
     cols.update({c: F.col("_last")[c] for c in LAST_SEEN})
     cols.update({c: F.col(c) for c in KEY})
-    return agg.select(*[cols[c].alias(c) for c in schemas.RAW_COLUMNS], "_applied")
+    cols["id"] = F.coalesce(cols["id"], "_id")
+    return agg.select(*[cols[c].alias(c) for c in schemas.RAW_COLUMNS], DAY, "_applied")
+
+
+def dealt_by_day(rows: DataFrame, n_rows: int) -> DataFrame:
+    """About ``n_rows`` rows with their observation date, all rows of a city's day in one partition.
+
+    This one shuffle serves both the fold by key and the write by day.
+    """
+    return clustered_by_date(rows.withColumn(DAY, F.col("observation_time").cast("date")), n_rows)
 
 
 def compact_raw(raw: DataFrame) -> DataFrame:
-    """The append-only raw table folded into one row per exact city name and hour."""
+    """The append-only raw table folded into one row per exact city name and hour, with its date, dealt by day."""
     keyed = raw.filter(F.col("city_name").isNotNull() & F.col("observation_time").isNotNull())
-    return collapse_upserts(keyed.withColumn("_arrival", stored_arrival())).drop("_applied")
+    return collapse_upserts(dealt_by_day(keyed, raw.count()).withColumn("_arrival", stored_arrival())).drop("_applied")
 
 
 def assign_new_ids(merged: DataFrame, existing_max_id: Column) -> DataFrame:

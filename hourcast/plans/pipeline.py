@@ -15,7 +15,7 @@ from hourcast.operators import payloads as P
 from hourcast.operators import quality
 from hourcast.operators.identities import with_one_identity
 from hourcast.plans import models
-from hourcast.session import checkpointed
+from hourcast.session import checkpointed, stored
 from hourcast.sources.catalog import Catalog
 from hourcast.sources.raw_table import RawTable
 
@@ -42,14 +42,14 @@ def accepted_records(payloads: DataFrame, tracked: DataFrame, validated: DataFra
     Payloads landed twice give each record twice. They arrive at the same
     moment, so an upsert ends the same and no body has to be shuffled.
     """
-    accepted_runs = validated.filter(F.col("run_accepted")).select("run_id").distinct()
+    accepted_runs = stored(validated.filter(F.col("run_accepted")).select("run_id").distinct())
     bodies = payloads.join(accepted_runs, "run_id", "left_semi")
     return P.typed_records(P.flat_records(P.checked_payloads(bodies, tracked)))
 
 
 def quarantine(payloads: DataFrame, validated: DataFrame, path: str) -> DataFrame:
     """Keep every response of a rejected run apart from the raw table, each once however often it runs."""
-    rejected = validated.filter(~F.col("run_accepted")).select("run_id").distinct()
+    rejected = stored(validated.filter(~F.col("run_accepted")).select("run_id").distinct())
     kept = payloads.join(rejected, "run_id", "left_semi").join(
         validated.select("payload_id", "problem"), "payload_id", "left"
     )
@@ -94,7 +94,9 @@ def publish_marts(catalog: Catalog, raw: DataFrame) -> dict[str, dict[str, int]]
     metrics = checkpointed(counted("stg_weather_observations")(models.int_weather_hourly_metrics(staging)))
     cities = catalog.publish_table(models.dim_cities(metrics), "dim_cities", counted=counted("dim_cities"))
     fact = models.fact_weather_observations(metrics, cities)
-    fact = catalog.publish_table(fact, "fact_weather_observations", "observation_date", counted("fact_weather_observations"))
+    fact = catalog.publish_table(
+        fact, "fact_weather_observations", "observation_date", counted("fact_weather_observations"), metrics.count()
+    )
     daily = models.mart_daily_weather_summary(fact.select(*schemas.FACT_COLUMNS))
     catalog.publish_table(daily, "mart_daily_weather_summary", counted=counted("mart_daily_weather_summary"))
     return {name: observation.get for name, observation in counts.items()}

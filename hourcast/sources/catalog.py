@@ -47,16 +47,22 @@ class Catalog:
         return self.spark.table(name)
 
     def publish_table(
-        self, df: DataFrame, name: str, partition_by: str | None = None, counted: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: str | None = None,
+        counted: Callable[[DataFrame], DataFrame] | None = None,
+        rows: int = 0,
     ) -> DataFrame:
         """Replace an analytics table in full and return it read back.
 
         ``counted`` may observe the rows. It gets them after the last shuffle,
-        where every row passes once even if tasks are repeated.
+        where every row passes once even if tasks are repeated. ``rows``, their
+        estimated number, sets how many tasks sort a partitioned table.
         """
         if partition_by:
-            df = clustered_by_date(df, partition_by)
-        writer = (counted(df) if counted else df).write.mode("overwrite")
+            df = clustered_by_date(df, rows, partition_by)
+        writer = (counted(df) if counted else df).write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         path = self.path("analytics", name)

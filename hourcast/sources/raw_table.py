@@ -25,6 +25,7 @@ from hourcast import schemas
 from hourcast.operators.upsert import (
     assign_new_ids,
     collapse_upserts,
+    dealt_by_day,
     stored_arrival,
 )
 from hourcast.sources.versioned import Version, VersionedTable, hadoop_fs
@@ -77,14 +78,13 @@ class RawTable:
     def replace(self, rows: DataFrame, dates: Collection | None, base: Version | None = None) -> None:
         """Replace the given dates, or the whole table, by ``rows``.
 
-        Rows without an id get new ones above the largest ever given out,
-        which is kept with each version. Rows that replace the whole table
-        bring their ids.
+        Rows bring their observation date and are dealt by it. Those without
+        an id get new ones above the largest ever given out, which is kept
+        with each version. Rows that replace the whole table bring their ids.
         """
         base = base or self.stored.current()
         highest = base.notes.get("highest_id", 0)
-        rows = assign_new_ids(rows, F.lit(highest)).withColumn(PARTITION, F.col("observation_time").cast("date"))
-        write, seen = self.stored.write(rows, highest_id=F.max("id"))
+        write, seen = self.stored.write(assign_new_ids(rows, F.lit(highest)), dealt=True, highest_id=F.max("id"))
         self.stored.publish(write, dates, base, highest_id=max(highest, seen["highest_id"] or 0))
 
     def upsert(self, records: DataFrame) -> int:
@@ -97,7 +97,9 @@ class RawTable:
         base = self.stored.current()
         staged = os.path.join(self.staging_root, uuid.uuid4().hex)
         observation = Observation()
-        records.observe(observation, F.count(F.lit(1)).alias("records"), *constraint_counts()).write.parquet(staged)
+        records.observe(observation, F.count(F.lit(1)).alias("records"), *constraint_counts()).write.option(
+            "compression", "zstd"
+        ).parquet(staged)
         try:
             violations = {name: n for name, n in observation.get.items() if n}
             applied = violations.pop("records", 0)
@@ -107,8 +109,10 @@ class RawTable:
                 raise ConstraintViolation(f"batch breaks the raw table constraints: {violations}")
             batch = self.spark.read.schema(records.schema).parquet(staged)
             dates = [r[0] for r in batch.select(F.col("observation_time").cast("date")).distinct().collect()]
-            target = self.read(dates).select(*schemas.RAW_COLUMNS).withColumn("_arrival", stored_arrival())
-            merged = collapse_upserts(target.unionByName(batch.select(*schemas.RAW_COLUMNS, "_arrival")))
+            target = self.read(dates).select(*schemas.RAW_COLUMNS)
+            rows = batch.select(*schemas.RAW_COLUMNS, "_arrival").unionByName(target, allowMissingColumns=True)
+            rows = dealt_by_day(rows, target.count() + applied)
+            merged = collapse_upserts(rows.withColumn("_arrival", F.coalesce("_arrival", stored_arrival())))
             self.replace(merged.drop("_applied"), dates, base)
             return applied
         finally:

@@ -84,19 +84,22 @@ class VersionedTable:
         rows = self.spark.read.schema(self.schema).option("basePath", os.path.join(self.path, "data")).parquet(*folders)
         return rows.select(*self.schema.fieldNames())
 
-    def write(self, rows: DataFrame, **measured: Column) -> tuple[str, dict]:
+    def write(self, rows: DataFrame, dealt: bool = False, **measured: Column) -> tuple[str, dict]:
         """Store rows in a folder that no version names yet; returns its name and the aggregates ``measured`` on the way.
 
         Rows are dealt by partition value and the column after it in
         ``schema``'s order, so a large partition is written by several tasks.
+        Rows already ``dealt`` by partition value are written as they lie.
         """
         name = uuid.uuid4().hex
-        others = [c for c in self.schema.fieldNames() if c != self.partition]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.select(*self.schema.fieldNames()).repartitionByRange(n, self.partition, *others[:2])
+        rows = rows.select(*self.schema.fieldNames())
+        if not dealt:
+            others = [c for c in self.schema.fieldNames() if c != self.partition]
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(n, self.partition, *others[:2])
         observation = Observation()
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *(c.alias(k) for k, c in measured.items()))
-        rows.write.partitionBy(self.partition).parquet(os.path.join(self.path, "data", f"write={name}"))
+        rows.write.option("compression", "zstd").partitionBy(self.partition).parquet(os.path.join(self.path, "data", f"write={name}"))
         return name, observation.get
 
     def publish(self, write: str, parts: Collection | None, base: Version | None = None, **notes) -> None:

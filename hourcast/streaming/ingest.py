@@ -32,12 +32,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourcast import schemas
 from hourcast.operators import payloads as P
-from hourcast.operators.upsert import collapse_upserts
+from hourcast.operators.upsert import KEY, collapse_upserts, dealt_by_day
+from hourcast.session import clustered_by_date
 from hourcast.sources.raw_table import PARTITION, RawTable, delete_own_folder
 from hourcast.sources.versioned import VersionedTable
 
-KEY = ["city_name", "observation_time"]
-
 
 class IncrementalLoader:
     """The per-micro-batch upsert logic, with its stores under ``root``."""
@@ -63,14 +62,14 @@ class IncrementalLoader:
         if not runs:
             return
         batch.write.mode("overwrite").partitionBy("run_id").parquet(os.path.join(self.landed, f"epoch={epoch_id}"))
-        stored = self.spark.read.parquet(self.landed)
-        landed = stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FORECAST_PAYLOADS.fields])
+        landed = self.spark.read.parquet(self.landed)
+        landed = landed.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FORECAST_PAYLOADS.fields])
         touched = landed.filter(F.col("run_id").isin(runs))
         acceptance = P.run_acceptance(P.payload_problems(touched, self.tracked)).select("run_id", "run_accepted")
         records = self._records(touched, acceptance)
         staged = os.path.join(self.root, "_staging", f"epoch-{epoch_id}-{uuid.uuid4().hex[:8]}")
         self._made.append(staged)
-        records.write.parquet(os.path.join(staged, "records"))
+        records.write.option("compression", "zstd").parquet(os.path.join(staged, "records"))
         records = self.spark.read.schema(records.schema).parquet(os.path.join(staged, "records"))
         dates = [r[0] for r in records.select(PARTITION).distinct().collect()]
         if not dates:
@@ -78,10 +77,13 @@ class IncrementalLoader:
         now = records.filter(F.col("run_accepted")).drop("run_accepted")
         accepted = VersionedTable(self.spark, self.accepted, now.schema, PARTITION)
         kept = accepted.read(dates).filter(~F.col("run_id").isin(runs))
-        accepted.publish(accepted.write(now.unionByName(kept))[0], dates)
-        folded = collapse_upserts(accepted.read(dates).select(*schemas.RAW_COLUMNS, "_arrival")).drop("_applied", "id")
-        stored = self.raw.read(dates).select(*KEY, "id")
-        self.raw.replace(folded.join(stored, KEY, "left").select(*schemas.RAW_COLUMNS), dates)
+        renewed = clustered_by_date(now.unionByName(kept), now.count() + kept.count())
+        accepted.publish(accepted.write(renewed, dealt=True)[0], dates)
+        current = accepted.read(dates).select(*schemas.RAW_COLUMNS, "_arrival")
+        # Rows without an arrival keep the ids of keys already stored.
+        known = self.raw.read(dates).select(*KEY, "id")
+        rows = dealt_by_day(current.unionByName(known, allowMissingColumns=True), current.count() + known.count())
+        self.raw.replace(collapse_upserts(rows).filter("_applied > 0"), dates)
 
     def _records(self, bodies: DataFrame, acceptance: DataFrame) -> DataFrame:
         """Typed records of every loadable response of the touched runs, with whether its run is accepted."""
