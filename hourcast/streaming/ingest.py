@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourcast import schemas
 from hourcast.operators import payloads as P
 from hourcast.operators.upsert import KEY, collapse_upserts, dealt_by_day
-from hourcast.session import clustered_by_date
+from hourcast.session import clustered_by_date, stored
 from hourcast.sources.raw_table import PARTITION, RawTable, delete_own_folder
 from hourcast.sources.versioned import VersionedTable
 
@@ -88,7 +88,8 @@ class IncrementalLoader:
     def _records(self, bodies: DataFrame, acceptance: DataFrame) -> DataFrame:
         """Typed records of every loadable response of the touched runs, with whether its run is accepted."""
         typed = P.typed_records(P.flat_records(P.checked_payloads(bodies, self.tracked)), keep=["run_id"])
-        return typed.join(acceptance, "run_id").withColumn(
+        # Stored, so that the few runs are sent to the records and no run's records have to meet in one task.
+        return typed.join(stored(acceptance), "run_id").withColumn(
             PARTITION, F.col("observation_time").cast("date")
         )
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from hourcast.operators import payloads as P
 from hourcast.operators.identities import with_one_identity
 from hourcast.operators.upsert import compact_raw
 from hourcast.session import ROWS_PER_TASK, clustered_by_date
 from hourcast.sources import tables
+from hourcast.streaming.ingest import IncrementalLoader
 from tests.conftest import tables_dir
 
 
@@ -22,6 +24,13 @@ def test_rows_folded_by_key_are_already_dealt_by_day(spark, fold):
     assert len(moves) == 1 and "rangepartitioning(observation_date" in moves[0]
 
 
+def test_records_of_a_run_do_not_meet_in_one_task(spark, tmp_path):
+    tracked = tables.tracked_locations(spark, tables_dir("sf0.001"))
+    landed = tables.forecast_payloads(spark, tables_dir("sf0.001"))
+    acceptance = P.run_acceptance(P.payload_problems(landed, tracked)).select("run_id", "run_accepted")
+    assert "hashpartitioning(run_id" not in plan(IncrementalLoader(spark, tracked, str(tmp_path))._records(landed, acceptance))
+
+
 def test_more_rows_are_sorted_by_more_tasks(spark):
     days = spark.range(1000).selectExpr("date_add(date'2025-01-01', int(id)) observation_date", "'a' city_name")
     assert clustered_by_date(days, 20 * ROWS_PER_TASK).rdd.getNumPartitions() == 20
