@@ -78,7 +78,7 @@ def load_forecasts(
 def publish_marts(catalog: Catalog, raw: DataFrame) -> dict[str, dict[str, int]]:
     """Rebuild and publish staging, dimension, fact and daily summary from ``raw``.
 
-    The metrics are checkpointed once for the dimension and the fact; the
+    The metrics are stored once for the dimension and the fact; the
     dimension is written before the fact so the fact's join reads a stored,
     counted table; the daily summary reads the stored fact. Rows, nulls and
     implausible temperatures are counted while each output is written: returns
@@ -91,7 +91,7 @@ def publish_marts(catalog: Catalog, raw: DataFrame) -> dict[str, dict[str, int]]
 
     staging = catalog.publish_view(models.stg_weather_observations(raw), "stg_weather_observations")
     # The metrics have every row and column of staging.
-    metrics = checkpointed(counted("stg_weather_observations")(models.int_weather_hourly_metrics(staging)))
+    metrics = stored(counted("stg_weather_observations")(models.int_weather_hourly_metrics(staging)))
     cities = catalog.publish_table(models.dim_cities(metrics), "dim_cities", counted=counted("dim_cities"))
     fact = models.fact_weather_observations(metrics, cities)
     fact = catalog.publish_table(
