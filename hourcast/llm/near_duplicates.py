@@ -38,6 +38,8 @@ BINS = BAND_BINS * BANDS
 PAIRS_PER_SHINGLE = 2
 # Edges of one document that a task compares with a single copy of its set.
 EDGES_PER_COPY = 1000
+# 64-bit words of the bitmap that marks wanted documents; as a table it takes some 10 MB at most.
+BITMAP_WORDS = 1 << 18
 
 WORD_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -146,8 +148,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     wanted = members.select("id").distinct().join(classes.select("id", "digest"), "id")
     set_schema = f"id {id_type}, digest binary, shingles array<long>"
-    sets = docs.join(wanted.select("id"), "id", "left_semi").mapInArrow(_shingle_batches, set_schema)
-    sets = checkpointed(sets.join(wanted, ["id", "digest"], "left_semi").dropDuplicates(["id"]).select("id", "shingles"))
+    sets = _marked(docs, members.select("id")).mapInArrow(_shingle_batches, set_schema)
+    # A class has one set, so rows that repeat its id and set are equal and already lie together.
+    sets = checkpointed(sets.join(wanted, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("id", "shingles"))
 
     stars = members.select(F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"))
     stars = stars.where("a <> b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
@@ -187,19 +190,39 @@ def _relabelled(rarest: DataFrame, labels: DataFrame) -> DataFrame:
     return rarest.join(now, "id", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
 
 
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is among ``ids``, and a few others.
+
+    Every task gets a bitmap of the wanted ids' hashes, so that long rows are sorted out where they lie.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(64 * BITMAP_WORDS))
+    at = ids.select(F.floor(bit / 64).alias("word"), (bit % 64).cast("int").alias("bit"))
+    words = F.broadcast(at.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
+    found = rows.join(words, F.floor(bit / 64) == F.col("word"))
+    return found.where(F.getbit("bits", (bit % 64).cast("int")) == 1).drop("word", "bits")
+
+
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The edges whose full sets are similar enough."""
-    both = _with_sets(_with_sets(edges, sets, "a", "b"), sets, "b", "a")
+    sets = _marked(sets, edges.select(F.explode(F.array("a", "b")).alias("id")))
+    both = edges
+    for end, other in (("a", "b"), ("b", "a")):
+        both = _with_sets(both, _hubs(edges, end), sets, end, other)
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
-def _with_sets(edges: DataFrame, sets: DataFrame, end: str, other: str) -> DataFrame:
+def _hubs(edges: DataFrame, end: str) -> DataFrame:
+    """Documents with many edges, a small part of all, and how many more copies of their sets these need."""
+    hubs = edges.groupBy(end).agg(F.floor(F.count(F.lit(1)) / EDGES_PER_COPY).alias("more"))
+    return F.broadcast(hubs.where("more > 0"))
+
+
+def _with_sets(edges: DataFrame, hubs: DataFrame, sets: DataFrame, end: str, other: str) -> DataFrame:
     """Attach the set of one end of each edge.
 
     The edges of a hub are dealt by their other end to several tasks, each with its own copy of the hub's set.
     """
-    hubs = edges.groupBy(end).agg(F.floor(F.count(F.lit(1)) / EDGES_PER_COPY).alias("more")).where("more > 0")
     more = F.coalesce("more", F.lit(0).cast("long"))
     dealt = edges.join(hubs, end, "left").withColumn("copy", F.pmod(F.xxhash64(other), more + 1)).drop("more")
     copies = sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}")).join(hubs, end, "left")

@@ -64,6 +64,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {tuple(r) for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()} == expected
 
 
+def test_texts_without_likely_copies_are_sorted_out_where_they_lie(spark):
+    docs = spark.range(20_000).selectExpr("id", "repeat('long ', 100) text")
+    found = near_duplicates._marked(docs, spark.range(0, 20_000, 10))
+    assert "partitioning(id" not in found._jdf.queryExecution().executedPlan().toString()
+    ids = {r.id for r in found.select("id").collect()}
+    assert set(range(0, 20_000, 10)) <= ids and len(ids) < 2_100
+
+
 def test_near_duplicates_among_many_texts_that_share_a_passage(spark):
     # Texts made up for the test: all share a passage, only the last two are near copies.
     passage = [f"p{k}" for k in range(404)]
