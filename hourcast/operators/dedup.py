@@ -19,15 +19,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Co
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def latest_raw_records(raw: DataFrame) -> DataFrame:
+def latest_raw_records(raw: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """The most recently ingested raw row per stored city name and hour.
 
     Names compare exactly as stored and a NULL name or time is a key of its
     own. A NULL ``ingested_at`` ranks newest, then the latest time, then the
-    largest id; copies sharing an id are interchangeable.
+    largest id; copies sharing an id are interchangeable. Rows already dealt
+    by columns that follow from name and time, ``dealt_by``, stay where they are.
     """
     return latest_per_key(
         raw,
-        ["city_name", "observation_time"],
+        [*dealt_by, "city_name", "observation_time"],
         [F.col("ingested_at").desc_nulls_first(), F.col("id").desc()],
     )

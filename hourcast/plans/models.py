@@ -53,7 +53,11 @@ def stg_weather_observations(raw: DataFrame) -> DataFrame:
     pushes it below the window and into the Parquet scan.
     """
     keyed = raw.filter(F.col("city_name").isNotNull() & F.col("observation_time").isNotNull())
-    latest = latest_raw_records(keyed)
+    return staged_records(latest_raw_records(keyed))
+
+
+def staged_records(latest: DataFrame) -> DataFrame:
+    """The staging columns of raw rows that are already one per city name and hour."""
     ts = F.col("observation_time")
     cols = {
         "observation_id": observation_id(F.col("city_name"), ts),

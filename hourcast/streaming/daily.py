@@ -13,8 +13,11 @@ many rows the dimension holds for the city. Each micro-batch therefore:
 
 Tables are cut into slices, each a group of cities in a month. Only slices
 with a touched city-day are written again; their other rows are copied, not
-recomputed. The dimension is published last: a batch that failed before that
-finds the same cities changed when it is replayed.
+recomputed. Each row says which version of its table brought its key, so the
+rows that a batch replaces or adds are found without joining hourly rows to
+lists of city-days: they move between tasks once for each table written. The
+dimension is published last: a batch that failed before that finds the same
+cities changed when it is replayed.
 
 No watermark: late rows for old days, revisions and new spellings apply
 whenever they arrive. Once every row is consumed the published tables equal
@@ -25,7 +28,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,12 +37,14 @@ from hourcast import schemas
 from hourcast.functions import city_key, trim_spaces
 from hourcast.operators.dedup import latest_raw_records
 from hourcast.plans import models
-from hourcast.session import checkpointed
+from hourcast.session import checkpointed, clustered_by_date
 from hourcast.sources.versioned import VersionedTable
 
 DATE = "observation_date"
 CITY_DAY = ["city_key", DATE]
 SLICE = "slice"
+# The version of the table that last brought rows of this key.
+VERSION = "key_version"
 # Groups of cities that a month is cut into.
 CITY_GROUPS = 8
 
@@ -63,7 +68,7 @@ class IncrementalMarts:
         fact = models.fact_weather_observations(metrics, cities)
 
         def table(layer: str, name: str, like: DataFrame) -> VersionedTable:
-            schema = T.StructType([*like.schema.fields, T.StructField(SLICE, T.StringType())])
+            schema = T.StructType([*like.schema.fields, T.StructField(VERSION, T.LongType()), T.StructField(SLICE, T.StringType())])
             return VersionedTable(spark, os.path.join(root, layer, name), schema, SLICE)
 
         self.latest = table("raw", "latest_records", self._keyed(raw))
@@ -83,27 +88,47 @@ class IncrementalMarts:
             F.min("observation_time").alias("first_observation_at"), F.max("observation_time").alias("latest_observation_at")
         )
 
-    def _metrics(self, city_days: DataFrame, slices: list[str]) -> DataFrame:
-        rows = self.latest.read(slices).join(city_days, CITY_DAY, "left_semi").drop(*CITY_DAY, SLICE)
-        return models.int_weather_hourly_metrics(models.stg_weather_observations(rows))
+    @staticmethod
+    def _metrics(latest: DataFrame) -> DataFrame:
+        return models.int_weather_hourly_metrics(models.staged_records(latest))
 
-    def _replace(self, table: VersionedTable, rows: DataFrame, touched: DataFrame, keys: list[str], cut: Column) -> None:
-        """Put ``rows`` in the place of all stored ones with a touched key; slices without one stay as they are."""
-        slices = [r[0] for r in touched.select(cut).distinct().collect()]
-        kept = table.read(slices).join(touched.select(*keys).distinct(), keys, "left_anti")
-        table.publish(table.write(rows.withColumn(SLICE, cut).unionByName(kept))[0], slices)
+    @staticmethod
+    def _dealt(table: VersionedTable, rows: DataFrame, slices: list[str], keys: list[str], cut: Column, n_rows: int) -> DataFrame:
+        """About ``n_rows`` rows: new ones and the stored ones of their slices, with the newest version of each key as ``_newest``."""
+        rows = rows.withColumns({VERSION: F.lit(table.current().number + 1).cast("bigint"), SLICE: cut})
+        dealt = clustered_by_date(rows.unionByName(table.read(slices)), n_rows, SLICE, "city_key")
+        return dealt.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(SLICE, *keys)))
+
+    @staticmethod
+    def _publish(table: VersionedTable, dealt: DataFrame, slices: list[str]) -> DataFrame:
+        """Store dealt rows as the table's ``slices``; returns those of the keys that this version brought."""
+        table.publish(table.write(dealt, dealt=True)[0], slices)
+        return table.read(slices).filter(F.col(VERSION) == table.current().number)
+
+    def _replace(
+        self, table: VersionedTable, rows: DataFrame, slices: list[str], keys: list[str], cut: Column, n_rows: int = 0
+    ) -> DataFrame:
+        """Put ``rows`` in the place of all stored ones with the same keys and return them as stored."""
+        dealt = self._dealt(table, rows, slices, keys, cut, n_rows)
+        return self._publish(table, dealt.filter(F.col(VERSION) == F.col("_newest")), slices)
+
+    def _folded(self, rows: DataFrame, slices: list[str]) -> DataFrame:
+        """The newest raw row of each city and hour in ``slices``, new rows included; city-days they touch have a new version."""
+        n_rows = rows.count() + self.latest.read(slices).count()
+        dealt = self._dealt(self.latest, rows, slices, CITY_DAY, month_slice(), n_rows)
+        dealt = dealt.withColumn(VERSION, F.col("_newest"))
+        return latest_raw_records(dealt, dealt_by=[SLICE, *CITY_DAY])
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = checkpointed(self._keyed(batch))
-        touched = checkpointed(rows.select(*CITY_DAY).distinct())
-        slices = [r[0] for r in touched.select(month_slice()).distinct().collect()]
+        rows = self._keyed(batch)
+        slices = [r[0] for r in rows.select(month_slice()).distinct().collect()]
         if not slices:
             return
-        stored = self.latest.read(slices).join(touched, CITY_DAY, "left_semi").drop(SLICE)
-        self._replace(self.latest, latest_raw_records(stored.unionByName(rows)), touched, CITY_DAY, month_slice())
-        self._replace(self.identity_days, self._identity_days(self._metrics(touched, slices)), touched, CITY_DAY, month_slice())
+        touched = self._publish(self.latest, self._folded(rows, slices), slices)
+        version = self.latest.current().number
+        seen = self._replace(self.identity_days, self._identity_days(self._metrics(touched)), slices, CITY_DAY, month_slice())
 
-        cities = touched.select("city_key").distinct()
+        cities = seen.select("city_key").distinct()
         days = self.identity_days.read().join(cities, "city_key", "left_semi")
         dim = days.groupBy(*models.DIM_GROUP).agg(
             F.count_distinct(DATE).alias("total_days_tracked"),
@@ -113,21 +138,24 @@ class IncrementalMarts:
         dim = checkpointed(dim.select(*schemas.DIM_COLUMNS))
         counts = dim.groupBy("city_key").agg(F.count(F.lit(1)).alias("rows"))
         before = self.dim.read().groupBy("city_key").agg(F.count(F.lit(1)).alias("rows"))
-        changed = counts.join(before, ["city_key", "rows"], "left_anti")
-        rebuilt = checkpointed(days.join(changed, "city_key", "left_semi").select(*CITY_DAY).union(touched).distinct())
-
-        slices = [r[0] for r in rebuilt.select(month_slice()).distinct().collect()]
-        fact = checkpointed(models.fact_weather_observations(self._metrics(rebuilt, slices), dim))
-        self._replace(self.fact, fact, rebuilt, CITY_DAY, month_slice())
-        self._replace(self.daily, models.mart_daily_weather_summary(fact), rebuilt, CITY_DAY, month_slice())
-        self._replace(self.dim, dim, cities, ["city_key"], city_group())
+        changed = checkpointed(counts.join(before, ["city_key", "rows"], "left_anti").select("city_key", F.lit(True).alias("_changed")))
+
+        spread = days.join(changed, "city_key", "left_semi").select(SLICE).distinct().collect()
+        slices = sorted({*slices, *(r[0] for r in spread)})
+        latest = self.latest.read(slices)
+        rebuilt = latest.join(changed, "city_key", "left").filter((F.col(VERSION) == version) | F.col("_changed"))
+        fact = models.fact_weather_observations(self._metrics(rebuilt), dim)
+        fact = self._replace(self.fact, fact, slices, CITY_DAY, month_slice(), latest.count())
+        self._replace(self.daily, models.mart_daily_weather_summary(fact), slices, CITY_DAY, month_slice())
+        groups = [r[0] for r in dim.select(city_group()).distinct().collect()]
+        self._replace(self.dim, dim, groups, ["city_key"], city_group())
 
     def published(self) -> dict[str, DataFrame]:
         """The dimension, fact and daily summary as they stand."""
         return {
-            "dim_cities": self.dim.read().drop(SLICE),
-            "fact_weather_observations": self.fact.read().drop(SLICE),
-            "mart_daily_weather_summary": self.daily.read().drop(SLICE),
+            "dim_cities": self.dim.read().drop(VERSION, SLICE),
+            "fact_weather_observations": self.fact.read().drop(VERSION, SLICE),
+            "mart_daily_weather_summary": self.daily.read().drop(VERSION, SLICE),
         }
 
 

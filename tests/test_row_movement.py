@@ -9,6 +9,7 @@ from hourcast.operators.identities import with_one_identity
 from hourcast.operators.upsert import compact_raw
 from hourcast.session import ROWS_PER_TASK, clustered_by_date
 from hourcast.sources import tables
+from hourcast.streaming.daily import IncrementalMarts
 from hourcast.streaming.ingest import IncrementalLoader
 from tests.conftest import tables_dir
 
@@ -31,6 +32,14 @@ def test_records_of_a_run_do_not_meet_in_one_task(spark, tmp_path):
     assert "hashpartitioning(run_id" not in plan(IncrementalLoader(spark, tracked, str(tmp_path))._records(landed, acceptance))
 
 
+def test_appended_rows_meet_the_stored_ones_without_a_join(spark, tmp_path):
+    marts = IncrementalMarts(spark, str(tmp_path))
+    rows = marts._keyed(tables.raw_weather(spark, tables_dir("sf0.001")))
+    folded = plan(marts._folded(rows, ["2025-01-g0"]))
+    assert "Join" not in folded
+    assert [line.count("rangepartitioning(slice") for line in folded.splitlines() if "Exchange" in line] == [1]
+
+
 def test_more_rows_are_sorted_by_more_tasks(spark):
     days = spark.range(1000).selectExpr("date_add(date'2025-01-01', int(id)) observation_date", "'a' city_name")
     assert clustered_by_date(days, 20 * ROWS_PER_TASK).rdd.getNumPartitions() == 20
