@@ -32,6 +32,14 @@ def test_records_of_a_run_do_not_meet_in_one_task(spark, tmp_path):
     assert "hashpartitioning(run_id" not in plan(IncrementalLoader(spark, tracked, str(tmp_path))._records(landed, acceptance))
 
 
+def test_bodies_are_checked_where_they_are_read(spark):
+    tracked = tables.tracked_locations(spark, tables_dir("sf0.001"))
+    # A hint stands for a list of places that is too long to be sent to every task.
+    problems = P.payload_problems(tables.forecast_payloads(spark, tables_dir("sf0.001")), tracked.hint("merge"))
+    dealt = problems._jdf.queryExecution().sparkPlan().toString().split("SortMergeJoin")[1]
+    assert "from_json" in dealt
+
+
 def test_appended_rows_meet_the_stored_ones_without_a_join(spark, tmp_path):
     marts = IncrementalMarts(spark, str(tmp_path))
     rows = marts._keyed(tables.raw_weather(spark, tables_dir("sf0.001")))
