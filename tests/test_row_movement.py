@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from hourcast import schemas
 from hourcast.operators import payloads as P
 from hourcast.operators.identities import with_one_identity
 from hourcast.operators.upsert import compact_raw
@@ -33,16 +34,16 @@ def test_records_of_a_run_do_not_meet_in_one_task(spark, tmp_path):
 
 
 def test_bodies_are_checked_where_they_are_read(spark):
-    tracked = tables.tracked_locations(spark, tables_dir("sf0.001"))
+    landed, places = (spark.createDataFrame([], schema) for schema in (schemas.FORECAST_PAYLOADS, schemas.TRACKED_LOCATIONS))
     # A hint stands for a list of places that is too long to be sent to every task.
-    problems = P.payload_problems(tables.forecast_payloads(spark, tables_dir("sf0.001")), tracked.hint("merge"))
+    problems = P.payload_problems(landed, places.hint("merge"))
     dealt = problems._jdf.queryExecution().sparkPlan().toString().split("SortMergeJoin")[1]
     assert "from_json" in dealt
 
 
 def test_appended_rows_meet_the_stored_ones_without_a_join(spark, tmp_path):
     marts = IncrementalMarts(spark, str(tmp_path))
-    rows = marts._keyed(tables.raw_weather(spark, tables_dir("sf0.001")))
+    rows = marts._keyed(spark.createDataFrame([], schemas.RAW_WEATHER))
     folded = plan(marts._folded(rows, ["2025-01-g0"]))
     assert "Join" not in folded
     assert [line.count("rangepartitioning(slice") for line in folded.splitlines() if "Exchange" in line] == [1]
