@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.session import stored
+
 # Plausible hourly temperatures, bounds included.
 TEMPERATURE_LOW = Decimal("-60")
 TEMPERATURE_HIGH = Decimal("60")
@@ -97,12 +99,24 @@ def repeated_keys(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def unique_violations(models: dict[str, DataFrame]) -> DataFrame:
+def sharing_a_hash(df: DataFrame, column: str) -> DataFrame:
+    """The non-null values of ``column`` whose 64-bit hash comes more than once, so all that repeat.
+
+    Only hashes are shuffled to find them. ``df`` is read twice.
+    """
+    keys = df.filter(F.col(column).isNotNull()).select(column, F.xxhash64(column).alias("_hash"))
+    hashes = keys.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash")
+    return keys.join(stored(hashes), "_hash", "left_semi").drop("_hash")
+
+
+def unique_violations(models: dict[str, DataFrame], are_stored: bool = False) -> DataFrame:
+    """One row per model and key that repeats. Models that ``are_stored`` are read twice to shuffle less."""
     parts = []
     for spec in CHECKS:
+        df = models[spec.model]
         for column in spec.unique:
             parts.append(
-                repeated_keys(models[spec.model], column).select(
+                repeated_keys(sharing_a_hash(df, column) if are_stored else df, column).select(
                     F.lit(spec.model).alias("model"),
                     F.lit(column).alias("column_name"),
                     F.col(column).cast("string").alias("value"),

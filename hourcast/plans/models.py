@@ -6,6 +6,8 @@ publish any of them or let Catalyst fuse the chain into one plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,14 +48,15 @@ STAGING_NAMES = {
 DIM_GROUP = ["city_key", "city_name", "country", "latitude", "longitude", "timezone"]
 
 
-def stg_weather_observations(raw: DataFrame) -> DataFrame:
+def stg_weather_observations(raw: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Deduplicated, keyed, trimmed and renamed hourly observations.
 
     The key filter sits on the window's partition columns, so Catalyst
-    pushes it below the window and into the Parquet scan.
+    pushes it below the window and into the Parquet scan. Rows already
+    ``dealt_by`` their day, say, are deduplicated where they are.
     """
     keyed = raw.filter(F.col("city_name").isNotNull() & F.col("observation_time").isNotNull())
-    return staged_records(latest_raw_records(keyed))
+    return staged_records(latest_raw_records(keyed, dealt_by))
 
 
 def staged_records(latest: DataFrame) -> DataFrame:

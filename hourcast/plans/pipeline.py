@@ -14,8 +14,9 @@ from hourcast import schemas
 from hourcast.operators import payloads as P
 from hourcast.operators import quality
 from hourcast.operators.identities import with_one_identity
+from hourcast.operators.upsert import DAY, dealt_by_day
 from hourcast.plans import models
-from hourcast.session import checkpointed, stored
+from hourcast.session import checkpointed, clustered_by_date, stored
 from hourcast.sources.catalog import Catalog
 from hourcast.sources.raw_table import RawTable
 
@@ -29,6 +30,10 @@ MART_OUTPUTS = (
 )
 
 
+# The keys of this many cities can be sent to every task, about 50 MB.
+CITIES_SENT = 500_000
+
+
 @dataclass
 class LoadResult:
     validated: DataFrame
@@ -78,9 +83,11 @@ def load_forecasts(
 def publish_marts(catalog: Catalog, raw: DataFrame) -> dict[str, dict[str, int]]:
     """Rebuild and publish staging, dimension, fact and daily summary from ``raw``.
 
-    The metrics are stored once for the dimension and the fact; the
-    dimension is written before the fact so the fact's join reads a stored,
-    counted table; the daily summary reads the stored fact. Rows, nulls and
+    The metrics are stored once for the staging view, the dimension and the
+    fact. Raw rows are dealt by day before they are deduplicated, so metrics
+    and facts are written without moving them again. The dimension is written
+    before the fact so the fact's join reads a stored, counted table; the
+    daily summary reads the stored fact. Rows, nulls and
     implausible temperatures are counted while each output is written: returns
     these counts by output. A failing step raises and stops the rest.
     """
@@ -89,14 +96,16 @@ def publish_marts(catalog: Catalog, raw: DataFrame) -> dict[str, dict[str, int]]
     def counted(name: str) -> Callable[[DataFrame], DataFrame]:
         return lambda df: df.observe(counts[name], F.count(F.lit(1)).alias("rows"), *quality.row_checks(name))
 
-    staging = catalog.publish_view(models.stg_weather_observations(raw), "stg_weather_observations")
-    # The metrics have every row and column of staging.
+    staging = models.stg_weather_observations(dealt_by_day(raw, raw.count()), [DAY])
     metrics = stored(counted("stg_weather_observations")(models.int_weather_hourly_metrics(staging)))
+    # The metrics have every row and column of staging.
+    catalog.publish_view(metrics.select(*schemas.STAGING_COLUMNS), "stg_weather_observations")
     cities = catalog.publish_table(models.dim_cities(metrics), "dim_cities", counted=counted("dim_cities"))
-    fact = models.fact_weather_observations(metrics, cities)
-    fact = catalog.publish_table(
-        fact, "fact_weather_observations", "observation_date", counted("fact_weather_observations"), metrics.count()
-    )
+    if counts["dim_cities"].get["rows"] <= CITIES_SENT:
+        fact = models.fact_weather_observations(metrics, F.broadcast(cities))
+    else:  # The join deals the facts by city.
+        fact = clustered_by_date(models.fact_weather_observations(metrics, cities), metrics.count())
+    fact = catalog.publish_table(fact, "fact_weather_observations", DAY, counted("fact_weather_observations"))
     daily = models.mart_daily_weather_summary(fact.select(*schemas.FACT_COLUMNS))
     catalog.publish_table(daily, "mart_daily_weather_summary", counted=counted("mart_daily_weather_summary"))
     return {name: observation.get for name, observation in counts.items()}
@@ -130,7 +139,7 @@ def repair_city_identities(catalog: Catalog, raw: DataFrame) -> DataFrame:
     catalog.raw_table().replace(with_one_identity(raw), None)
     repaired = catalog.raw_table().rows()
     rebuild_marts(catalog, repaired)
-    repeated = quality.unique_violations(published_models(catalog)).take(1)
+    repeated = quality.unique_violations(published_models(catalog), are_stored=True).take(1)
     if repeated:
         raise RepeatedKeys(f"{repeated[0].model}.{repeated[0].column_name} repeats {repeated[0].value}")
     return repaired

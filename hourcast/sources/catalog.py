@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.session import clustered_by_date
 from hourcast.sources.raw_table import RawTable
 from hourcast.sources.versioned import hadoop_fs
 
@@ -52,16 +51,14 @@ class Catalog:
         name: str,
         partition_by: str | None = None,
         counted: Callable[[DataFrame], DataFrame] | None = None,
-        rows: int = 0,
     ) -> DataFrame:
         """Replace an analytics table in full and return it read back.
 
-        ``counted`` may observe the rows. It gets them after the last shuffle,
-        where every row passes once even if tasks are repeated. ``rows``, their
-        estimated number, sets how many tasks sort a partitioned table.
+        Rows of a partitioned table come dealt by its partition column and are
+        written where they lie. ``counted`` may observe the rows. It gets them
+        after the last shuffle, where every row passes once even if tasks are
+        repeated.
         """
-        if partition_by:
-            df = clustered_by_date(df, rows, partition_by)
         writer = (counted(df) if counted else df).write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(partition_by)
